@@ -25,6 +25,14 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
+def try_scan_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """``scan_parquet`` of a dataset that may not exist yet; None when it does not."""
+    try:
+        return scan_parquet(spark, path, schema)
+    except AnalysisException:
+        return None
+
+
 def scan_partitioned(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read every partition folder under ``path``; partition values become columns."""
     return scan_parquet(spark, path, schema)
