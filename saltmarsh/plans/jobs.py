@@ -15,7 +15,10 @@ from saltmarsh.operators import joins, layout, lineage, profile, quality, reliab
 from saltmarsh.plans import daily, datasets, reports
 from saltmarsh.session import scratch_path
 from saltmarsh.sources import schemas
-from saltmarsh.sources.lake import read_table, scan_pruned, table_path
+from saltmarsh.sources.lake import read_table, scan_pruned, stream_table, table_path
+from saltmarsh.streaming import hot_keys, ingest, monitor
+from saltmarsh.streaming import sales as stream_sales
+from saltmarsh.streaming.common import run_until_caught_up
 
 
 def daily_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -413,3 +416,39 @@ def compact_dataset(spark: SparkSession, root: str) -> DataFrame:
     fragmented = f"{work}/raw/purchases"
     datasets.write_purchases_by_day(_purchases(spark, root), fragmented)
     return datasets.compact_dataset(spark, fragmented, f"{work}/raw/purchases_compacted")
+
+
+# --- streaming -----------------------------------------------------------------
+
+
+def stream_ingest_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the purchase files as a stream into day folders, exactly once."""
+    work = scratch_path(spark, "stream_ingest_purchases")
+    out, ckpt = f"{work}/raw/purchases", f"{work}/checkpoints/ingest"
+    run_until_caught_up(ingest.ingest_purchases(stream_table(spark, root, "purchases"), out, ckpt))
+    return ingest.read_ingested(spark, out)
+
+
+def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales kept current as purchase files stream in; published per batch."""
+    work = scratch_path(spark, "stream_daily_sales")
+    out, ckpt = f"{work}/silver/daily_sales_live", f"{work}/checkpoints/daily_sales"
+    query = stream_sales.publish_daily_sales(stream_table(spark, root, "purchases"), _customers(spark, root), out, ckpt)
+    run_until_caught_up(query)
+    return daily.read_daily_sales(spark, out)
+
+
+def stream_run_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Running run counts and success rate per job over the streamed run log."""
+    work = scratch_path(spark, "stream_run_monitor")
+    out, ckpt = f"{work}/ops/run_monitor", f"{work}/checkpoints/run_monitor"
+    run_until_caught_up(monitor.publish_run_monitor(stream_table(spark, root, "job_runs"), out, ckpt))
+    return spark.read.parquet(out).select("model_name", "runs", "successes", "success_rate")
+
+
+def stream_hot_key_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Per event-time hour, the most frequent customer id and its share."""
+    work = scratch_path(spark, "stream_hot_key_windows")
+    counts, out, ckpt = f"{work}/ops/hourly_key_counts", f"{work}/ops/hot_key_windows", f"{work}/checkpoints/hot"
+    run_until_caught_up(hot_keys.publish_hot_key_windows(stream_table(spark, root, "purchases"), counts, out, ckpt))
+    return hot_keys.read_hot_key_windows(spark, out)
