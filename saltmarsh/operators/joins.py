@@ -208,3 +208,25 @@ def unmatched_keys(fact: DataFrame, dim: DataFrame, key: str, amount: str = "amo
     dim_keys = dim.select(key).where(F.col(key).isNotNull()).distinct()
     return per_key.join(dim_keys, key, "left_anti").select(key, "rows", "revenue")
 
+
+
+# Purchases enriched with their customers' columns; every join strategy returns these rows.
+ENRICHED_PURCHASES_SQL = """
+SELECT p.id, p.customer_id, p.amount, p.event_ts, p.day, c.segment, c.signup_date
+FROM purchases p LEFT JOIN customers c ON p.customer_id = c.customer_id
+"""
+
+# The customer dimension with customer 0 repeated once per salt 0..15.
+REPLICATED_CUSTOMERS_SQL = """
+SELECT customer_id, segment, signup_date,
+       CAST(unnest(CASE WHEN customer_id = 0 THEN range(0, 16) ELSE [0] END) AS INTEGER) AS salt
+FROM customers
+"""
+
+# Purchase customer ids that match no customer, with rows and revenue.
+UNMATCHED_KEYS_SQL = """
+SELECT customer_id, COUNT(*) AS rows, SUM(amount) AS revenue
+FROM purchases p
+WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = p.customer_id)
+GROUP BY customer_id
+"""

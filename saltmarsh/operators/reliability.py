@@ -170,3 +170,38 @@ FROM (SELECT DISTINCT model_name FROM labelled) m
 LEFT JOIN matched x ON m.model_name = x.model_name
 GROUP BY m.model_name
 """
+
+# Service measures of every job in the run log against its targets.
+SLO_BREACHES_SQL = f"""
+WITH jobs AS (SELECT DISTINCT model_name FROM job_runs),
+p95 AS (
+  SELECT model_name, quantile_cont(duration_seconds, 0.95) AS p95_s
+  FROM job_runs WHERE starts_with(status, 'SUCCESS') GROUP BY model_name
+),
+rate AS (
+  SELECT model_name, COUNT(*) FILTER (WHERE starts_with(status, 'SUCCESS')) * 1.0 / COUNT(*) AS success_rate
+  FROM job_runs GROUP BY model_name
+),
+fresh AS (
+  SELECT model_name, COUNT(*) FILTER (WHERE on_time) * 1.0 / COUNT(*) AS on_time_rate
+  FROM ({FRESHNESS_SQL}) f GROUP BY model_name
+),
+rec AS ({MTTR_SQL}),
+m AS (
+  SELECT j.model_name, p95.p95_s, rate.success_rate, fresh.on_time_rate, rec.mttr_minutes,
+         COALESCE(t.max_p95_seconds, 2400) AS max_p95, COALESCE(t.min_success_rate, 0.99) AS min_rate,
+         COALESCE(t.min_on_time_rate, 0.99) AS min_on_time, COALESCE(t.max_mttr_minutes, 60) AS max_mttr
+  FROM jobs j
+  LEFT JOIN p95 USING (model_name) LEFT JOIN rate USING (model_name)
+  LEFT JOIN fresh USING (model_name) LEFT JOIN rec USING (model_name)
+  LEFT JOIN slo_targets t USING (model_name)
+)
+SELECT model_name, p95_s, success_rate, on_time_rate, mttr_minutes,
+       COALESCE(p95_s > max_p95, false) AS p95_breach,
+       COALESCE(success_rate < min_rate, false) AS success_breach,
+       COALESCE(on_time_rate < min_on_time, false) AS freshness_breach,
+       COALESCE(mttr_minutes >= max_mttr, false) AS mttr_breach,
+       COALESCE(p95_s > max_p95, false) OR COALESCE(success_rate < min_rate, false)
+         OR COALESCE(on_time_rate < min_on_time, false) OR COALESCE(mttr_minutes >= max_mttr, false) AS any_breach
+FROM m
+"""

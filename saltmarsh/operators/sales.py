@@ -165,9 +165,10 @@ def late_purchases(purchases: DataFrame) -> DataFrame:
     )
 
 
-# Daily sales in plain SQL over the ``purchases`` and ``customers`` tables,
-# used to check every physical strategy.
-DAILY_SALES_SQL = """
+def daily_sales_sql(fact: str = "purchases", dim: str = "customers") -> str:
+    """Daily sales in plain SQL over a fact and a customer table, used to check every
+    physical strategy."""
+    return f"""
 SELECT CAST(timezone('UTC', p.event_ts) AS DATE) AS event_date,
        c.segment,
        CASE WHEN p.amount IS NULL THEN 'unknown'
@@ -176,11 +177,21 @@ SELECT CAST(timezone('UTC', p.event_ts) AS DATE) AS event_date,
             ELSE 'high' END AS bucket,
        COUNT(*) AS tx_count,
        SUM(p.amount) AS revenue
-FROM purchases p
-LEFT JOIN customers c ON p.customer_id = c.customer_id
+FROM {fact} p
+LEFT JOIN {dim} c ON p.customer_id = c.customer_id
 GROUP BY 1, 2, 3
 """
 
+
+DAILY_SALES_SQL = daily_sales_sql()
+
+# Purchases with their amount bucket.
+BUCKET_AMOUNTS_SQL = """
+SELECT *, CASE WHEN amount IS NULL THEN 'unknown' WHEN amount < 20 THEN 'low'
+               WHEN amount < 100 THEN 'mid' ELSE 'high' END AS bucket
+FROM purchases
+"""
+
 # Late and early arrivals per day partition and lag in days.
 LATE_PURCHASES_SQL = """
 SELECT day, CAST(day - CAST(timezone('UTC', event_ts) AS DATE) AS INTEGER) AS lag_days,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltmarsh.operators import quality, sales
+from saltmarsh.operators.sales import daily_sales_sql
 from saltmarsh.operators.layout import TARGET_FILE_BYTES
 from saltmarsh.plans.daily import read_daily_sales
 from saltmarsh.session import cut_lineage
@@ -149,3 +150,45 @@ def side_by_side_daily_sales(
 
     return merge(a), merge(b)
 
+
+
+# Every purchase row, as any rewrite of the dataset must return it.
+ALL_PURCHASES_SQL = "SELECT * FROM purchases"
+
+# Purchases with each re-delivered day replaced in full by the new delivery.
+RESTATED_PURCHASES_SQL = """
+SELECT * FROM purchases WHERE day NOT IN (SELECT day FROM purchases_restated)
+UNION ALL
+SELECT * FROM purchases_restated
+"""
+
+# Daily sales of event dates 2025-10-03..2025-10-06 over the restated purchases.
+REPROCESSED_RANGE_SQL = f"""
+WITH facts AS ({RESTATED_PURCHASES_SQL})
+SELECT * FROM ({daily_sales_sql("facts")}) s
+WHERE event_date BETWEEN DATE '2025-10-03' AND DATE '2025-10-06'
+"""
+
+# Counts per date and segment and revenue per date, before and after the restatement.
+RESTATEMENT_PARITY_SQL = f"""
+WITH facts AS ({RESTATED_PURCHASES_SQL}),
+a AS ({daily_sales_sql("purchases")}),
+b AS ({daily_sales_sql("facts")}),
+ca AS (SELECT event_date, segment, SUM(tx_count) AS n FROM a GROUP BY ALL),
+cb AS (SELECT event_date, segment, SUM(tx_count) AS n FROM b GROUP BY ALL),
+ra AS (SELECT event_date, SUM(revenue) AS r FROM a GROUP BY ALL),
+rb AS (SELECT event_date, SUM(revenue) AS r FROM b GROUP BY ALL),
+pairs AS (
+  SELECT COALESCE(ca.event_date, cb.event_date) AS event_date, COALESCE(ca.segment, cb.segment) AS segment,
+         CAST(COALESCE(ca.n, 0) AS BIGINT) AS count_a, CAST(COALESCE(cb.n, 0) AS BIGINT) AS count_b
+  FROM ca FULL OUTER JOIN cb
+    ON ca.event_date IS NOT DISTINCT FROM cb.event_date AND ca.segment IS NOT DISTINCT FROM cb.segment
+)
+SELECT p.event_date, p.segment, count_a, count_b, count_a = count_b AS count_match,
+       ra.r AS revenue_a, rb.r AS revenue_b,
+       CASE WHEN ra.r IS NULL AND rb.r IS NULL THEN true
+            ELSE COALESCE(abs(ra.r - rb.r) <= 1e-9 * greatest(abs(ra.r), abs(rb.r)), false) END AS revenue_match
+FROM pairs p
+LEFT JOIN ra ON p.event_date IS NOT DISTINCT FROM ra.event_date
+LEFT JOIN rb ON p.event_date IS NOT DISTINCT FROM rb.event_date
+"""
