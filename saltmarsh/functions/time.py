@@ -73,7 +73,7 @@ def iso_utc_text(ts: Column | str) -> Column:
     in_day = F.pmod(micros, F.lit(MICROS_PER_DAY))
     day = F.date_from_unix_date(((micros - in_day) / F.lit(MICROS_PER_DAY)).cast("int"))
     secs = (in_day / F.lit(MICROS_PER_SECOND)).cast("long")
-    return F.format_string(
+    text = F.format_string(
         "%sT%02d:%02d:%02d.%06d+00:00",
         F.date_format(day, "yyyy-MM-dd"),
         (secs / 3600).cast("int"),
@@ -81,3 +81,4 @@ def iso_utc_text(ts: Column | str) -> Column:
         F.pmod(secs, F.lit(60)).cast("int"),
         F.pmod(in_day, F.lit(MICROS_PER_SECOND)).cast("int"),
     )
+    return F.when(micros.isNotNull(), text)

@@ -45,7 +45,7 @@ def restated(current: DataFrame, batch: DataFrame, part: str = "day") -> DataFra
     the calendar and is broadcast to filter ``current`` without a shuffle.
     """
     days = batch.select(part).distinct()
-    kept = current.join(F.broadcast(days), part, "left_anti")
+    kept = current.join(F.broadcast(days), part, "left_anti").select(*current.columns)
     return kept.unionByName(batch.select(*current.columns))
 
 
