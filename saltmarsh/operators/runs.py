@@ -291,3 +291,34 @@ SELECT model_name, run_id, start_parsed AS start_ts, end_parsed AS end_ts, durat
 FROM (SELECT DISTINCT * FROM ({PARSED_RUNS_SQL}) r) d
 WHERE start_parsed IS NOT NULL AND end_parsed IS NOT NULL
 """
+
+
+def run_records(
+    df: DataFrame,
+    start: str = "start_epoch",
+    end: str = "end_epoch",
+    error: str = "error_class",
+    eur_per_hour: float | None = DEFAULT_EUR_PER_HOUR,
+) -> DataFrame:
+    """Turn ``(model_name, start, end, error)`` rows of epoch seconds into run-log rows.
+
+    Each row gets a random ``run_id``, UTC ISO start and end text, the
+    duration, ``SUCCESS`` when ``error`` is NULL or ``FAIL:<error>`` otherwise,
+    and the cost at ``eur_per_hour`` (NULL when no rate is given).
+    """
+    from saltmarsh.functions.time import iso_utc_text
+
+    s = F.timestamp_micros((F.col(start) * F.lit(1_000_000)).cast("long"))
+    e = F.timestamp_micros((F.col(end) * F.lit(1_000_000)).cast("long"))
+    duration = (F.col(end) - F.col(start)).cast("double")
+    status = F.when(F.col(error).isNull(), F.lit(SUCCESS_PREFIX)).otherwise(F.concat(F.lit(FAIL_PREFIX), F.col(error)))
+    cost = run_cost(duration, eur_per_hour) if eur_per_hour is not None else F.lit(None).cast("double")
+    return df.select(
+        "model_name",
+        F.expr("uuid()").alias("run_id"),
+        iso_utc_text(s).alias("start_ts"),
+        iso_utc_text(e).alias("end_ts"),
+        duration.alias("duration_seconds"),
+        status.alias("status"),
+        cost.alias("cost_eur"),
+    )

@@ -1,0 +1,55 @@
+"""General table transforms: projection, union and materialisation."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
+
+from saltmarsh.session import cut_lineage
+
+
+def project(
+    df: DataFrame,
+    select: Sequence[str] | None = None,
+    rename: Mapping[str, str] | None = None,
+    derive: Mapping[str, Column] | None = None,
+    drop: Sequence[str] | None = None,
+) -> DataFrame:
+    """Select, rename, add computed or constant columns and drop helpers, in that order."""
+    out = df.select(*select) if select is not None else df
+    if rename:
+        out = out.withColumnsRenamed(dict(rename))
+    if derive:
+        out = out.withColumns(dict(derive))
+    if drop:
+        out = out.drop(*drop)
+    return out
+
+
+def union_by_name(*dfs: DataFrame, allow_missing: bool = False) -> DataFrame:
+    """Bag union matched on column names; duplicates are kept."""
+    if not dfs:
+        raise ValueError("need at least one DataFrame")
+    out = dfs[0]
+    for other in dfs[1:]:
+        out = out.unionByName(other, allowMissingColumns=allow_missing)
+    return out
+
+
+def materialize(df: DataFrame, mode: str = "memory_and_disk") -> DataFrame:
+    """Keep an intermediate table for reuse; rows are unchanged.
+
+    ``memory_and_disk`` and ``disk_only`` persist blocks on the executors
+    (recomputed from lineage if an executor is lost); ``checkpoint`` writes
+    the table to the shared checkpoint folder and cuts the lineage, which
+    survives executor loss without recomputation.
+    """
+    if mode == "memory_and_disk":
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    if mode == "disk_only":
+        return df.persist(StorageLevel.DISK_ONLY)
+    if mode == "checkpoint":
+        return cut_lineage(df)
+    raise ValueError("mode must be memory_and_disk, disk_only or checkpoint")
