@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saltmarsh.functions.numbers import safe_ratio
-from saltmarsh.functions.time import due_at, parse_utc_text, seconds_between
+from saltmarsh.functions.time import MICROS_PER_HOUR, due_at, parse_utc_text, seconds_between
 from saltmarsh.operators.runs import runtime_summary, succeeded, success_rate
 
 # Service targets used when a job has no target row or a NULL target:
@@ -20,7 +20,7 @@ DEFAULT_TARGETS = {
 }
 
 
-def mttr(runs: DataFrame) -> DataFrame:
+def mttr(runs: DataFrame, segment_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """Mean time to recover per job.
 
     Runs with a readable ``end_ts`` are taken once each (exact repeats
@@ -30,29 +30,46 @@ def mttr(runs: DataFrame) -> DataFrame:
     success. Columns: ``incidents`` (closed), ``mttr_minutes`` (their mean,
     NULL if none), ``open_incidents`` (1 when the latest runs are failures).
 
-    Each run is labelled with the number of successes up to and including it;
-    the failures of one incident share that label g, and the success that
-    closes it is the one labelled g + 1. So incidents and their closing runs
-    meet in an equi-join instead of a row-by-row scan.
+    Each run is labelled g = the number of the job's successes up to and
+    including it; the failures of one incident share g, and the success that
+    closes it is labelled g + 1, so incidents meet their closing runs in an
+    equi-join. The running count is computed in two levels, so no task orders
+    a whole job's history: within each job and ``segment_micros`` slice of
+    end time, and then across the slices' totals, a table with one row per
+    job and slice.
     """
-    runs = runs.dropDuplicates().withColumn("__end", parse_utc_text("end_ts")).where(F.col("__end").isNotNull())
-    ordered = Window.partitionBy("model_name").orderBy("__end", "run_id").rowsBetween(Window.unboundedPreceding, 0)
-    labelled = runs.select(
-        "model_name", "run_id", "__end", succeeded().alias("__ok")
-    ).withColumn("__g", F.sum(F.col("__ok").cast("long")).over(ordered))
-    incidents = (
-        labelled.where(~F.col("__ok"))
-        .groupBy("model_name", "__g")
-        .agg(F.min("__end").alias("__first_fail"))
+    parsed = runs.dropDuplicates().withColumn("__end", parse_utc_text("end_ts")).where(F.col("__end").isNotNull())
+    micros = F.unix_micros(F.col("__end"))
+    rows = parsed.select(
+        "model_name",
+        "run_id",
+        "__end",
+        succeeded().cast("long").alias("__ok"),
+        ((micros - F.pmod(micros, F.lit(segment_micros))) / F.lit(segment_micros)).cast("long").alias("__seg"),
+    )
+    within = Window.partitionBy("model_name", "__seg").orderBy("__end", "run_id").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    local = rows.withColumn("__local", F.sum("__ok").over(within))
+    slices = rows.groupBy("model_name", "__seg").agg(F.sum("__ok").alias("__slice_ok"))
+    earlier = Window.partitionBy("model_name").orderBy("__seg").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select(
+        "model_name", "__seg", F.coalesce(F.sum("__slice_ok").over(earlier), F.lit(0)).alias("__before")
+    )
+    labelled = local.join(slices, ["model_name", "__seg"]).select(
+        "model_name", "__end", (F.col("__ok") == 1).alias("__ok"), (F.col("__before") + F.col("__local")).alias("__g")
+    )
+    incidents = labelled.where(~F.col("__ok")).groupBy("model_name", "__g").agg(F.min("__end").alias("__first_fail"))
+    closers = labelled.where(F.col("__ok")).select(
+        "model_name", (F.col("__g") - 1).alias("__g"), F.col("__end").alias("__fixed")
     )
-    closers = labelled.where(F.col("__ok")).select("model_name", (F.col("__g") - 1).alias("__g"), F.col("__end").alias("__fixed"))
     matched = incidents.join(closers, ["model_name", "__g"], "left")
     per_model = matched.groupBy("model_name").agg(
         F.count(F.col("__fixed")).alias("incidents"),
         (F.avg(seconds_between("__first_fail", "__fixed")) / F.lit(60.0)).alias("mttr_minutes"),
         F.count_if(F.col("__fixed").isNull()).alias("open_incidents"),
     )
-    models = labelled.select("model_name").distinct()
+    models = rows.select("model_name").distinct()
     return models.join(per_model, "model_name", "left").select(
         "model_name",
         F.coalesce(F.col("incidents"), F.lit(0)).cast("long").alias("incidents"),

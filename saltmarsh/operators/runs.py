@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from saltmarsh.functions.numbers import DEFAULT_EUR_PER_HOUR, run_cost, safe_ratio
 from saltmarsh.functions.text import model_family, model_type
 from saltmarsh.functions.time import parse_utc_text, utc_date
+from saltmarsh.operators.quantiles import DEFAULT_MAX_GROUP_VALUES, exact_percentiles
 
 SUCCESS_PREFIX = "SUCCESS"
 FAIL_PREFIX = "FAIL:"
@@ -31,24 +32,25 @@ def successful_runs(runs: DataFrame) -> DataFrame:
     return runs.where(succeeded())
 
 
-def _duration_stats(df: DataFrame, keys: list[str], value: str, with_mean: bool) -> DataFrame:
+def _duration_stats(
+    df: DataFrame, keys: list[str], value: str, with_mean: bool, max_group_values: int = DEFAULT_MAX_GROUP_VALUES
+) -> DataFrame:
     aggs = [F.count(F.col(value)).alias("runs")]
     if with_mean:
         aggs.append(F.avg(F.col(value)).alias("avg_s"))
-    aggs.append(F.percentile(F.col(value), F.array(F.lit(0.5), F.lit(0.95))).alias("__p"))
-    return df.groupBy(*keys).agg(*aggs).select(
-        *keys,
-        "runs",
-        *(["avg_s"] if with_mean else []),
-        F.col("__p")[0].alias("p50_s"),
-        F.col("__p")[1].alias("p95_s"),
-    )
+    counts = df.groupBy(*keys).agg(*aggs)
+    pcts = exact_percentiles(df, keys, value, {"p50_s": 0.5, "p95_s": 0.95}, max_group_values)
+    return counts.join(pcts, keys, "left").select(*keys, "runs", *(["avg_s"] if with_mean else []), "p50_s", "p95_s")
 
 
-def runtime_summary(runs: DataFrame) -> DataFrame:
+def runtime_summary(runs: DataFrame, max_group_values: int = DEFAULT_MAX_GROUP_VALUES) -> DataFrame:
     """Per job over successful runs: ``runs`` (non-NULL durations), ``avg_s``, and
-    ``p50_s``/``p95_s`` interpolated linearly at position ``q * (runs - 1)``."""
-    return _duration_stats(successful_runs(runs), ["model_name"], "duration_seconds", with_mean=True)
+    ``p50_s``/``p95_s`` interpolated linearly at position ``q * (runs - 1)``.
+
+    Percentiles are exact; a job with more than ``max_group_values`` runs is
+    handled by distributed rank selection (see ``operators.quantiles``).
+    """
+    return _duration_stats(successful_runs(runs), ["model_name"], "duration_seconds", True, max_group_values)
 
 
 def runtime_summary_approx(runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -139,12 +141,12 @@ def family_cost_comparison(runs: DataFrame, eur_per_hour: float = DEFAULT_EUR_PE
     return pivot.withColumn("saving_pct", saving)
 
 
-def runtime_by_day(runs: DataFrame) -> DataFrame:
+def runtime_by_day(runs: DataFrame, max_group_values: int = DEFAULT_MAX_GROUP_VALUES) -> DataFrame:
     """Per job and UTC start date, over successful runs with a readable ``start_ts``:
     ``runs``, ``p50_s`` and ``p95_s`` (linear interpolation)."""
     ok = successful_runs(runs).withColumn("__start", parse_utc_text("start_ts")).where(F.col("__start").isNotNull())
     dated = ok.withColumn("run_date", utc_date("__start"))
-    return _duration_stats(dated, ["model_name", "run_date"], "duration_seconds", with_mean=False)
+    return _duration_stats(dated, ["model_name", "run_date"], "duration_seconds", False, max_group_values)
 
 
 def failure_causes(runs: DataFrame) -> DataFrame:

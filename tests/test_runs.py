@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from saltmarsh.operators import reliability, runs
 from saltmarsh.sources import schemas
@@ -102,3 +103,42 @@ def test_runtime_summary_approx_rank_error(spark, sf_small):
         for q, got in ((0.5, row.p50_s), (0.95, row.p95_s)):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_mttr_slices_do_not_change_results(spark, sf_small):
+    from saltmarsh.sources.lake import read_table
+    from tests.helpers import assert_same_bag
+
+    log = read_table(spark, sf_small, "job_runs")
+    hourly = reliability.mttr(log)
+    for width in (60_000_000, 86_400_000_000, 10**15):
+        assert_same_bag(reliability.mttr(log, segment_micros=width), hourly)
+
+
+@pytest.mark.parametrize("group_limit", [0, 10**9])
+def test_percentiles_by_rank_equal_aggregate(spark, sf_small, group_limit):
+    from saltmarsh.operators.quantiles import exact_percentiles
+    from saltmarsh.sources.lake import read_table
+    from tests.helpers import assert_same_bag
+
+    log = runs.successful_runs(read_table(spark, sf_small, "job_runs"))
+    qs = {"p0": 0.0, "p50": 0.5, "p95": 0.95, "p100": 1.0}
+    got = exact_percentiles(log, ["model_name"], "duration_seconds", qs, max_group_values=group_limit)
+    expected = log.groupBy("model_name").agg(
+        *[F.percentile("duration_seconds", q).alias(name) for name, q in qs.items()]
+    )
+    assert_same_bag(got, expected)
+
+
+def test_percentiles_by_rank_with_one_huge_group(spark):
+    from saltmarsh.operators.quantiles import exact_percentiles
+    from tests.helpers import assert_same_bag
+
+    # Made-up values: one group holds most rows, spread over many sorted tasks.
+    df = spark.range(0, 50_000, numPartitions=8).select(
+        F.when(F.col("id") % 10 == 0, F.lit("small")).otherwise(F.lit("big")).alias("g"),
+        (F.pmod(F.col("id") * 7919, F.lit(10007)) / 10.0).alias("v"),
+    )
+    got = exact_percentiles(df, ["g"], "v", {"p50": 0.5, "p95": 0.95}, max_group_values=0)
+    expected = df.groupBy("g").agg(F.percentile("v", 0.5).alias("p50"), F.percentile("v", 0.95).alias("p95"))
+    assert_same_bag(got, expected)
