@@ -132,14 +132,16 @@ def side_by_side_daily_sales(
 
     Rows outside the restated partitions count for both sides; old rows of
     restated partitions only for a, the batch only for b. One tagged input
-    feeds one aggregation, which is then split.
+    feeds one aggregation (one row per side, date, segment and bucket), which
+    is checkpointed so both sides and every later comparison read it instead
+    of scanning the facts again.
     """
     days = F.broadcast(batch.select(part).distinct())
     shared = purchases.join(days, part, "left_anti").withColumn("__side", F.lit("both"))
     old = purchases.join(days, part, "left_semi").withColumn("__side", F.lit("a"))
     new = batch.select(*purchases.columns).withColumn("__side", F.lit("b"))
     tagged = shared.unionByName(old).unionByName(new)
-    per_side = sales.daily_sales(tagged, customers, extra_keys=("__side",))
+    per_side = cut_lineage(sales.daily_sales(tagged, customers, extra_keys=("__side",)))
     a = per_side.where(F.col("__side").isin("both", "a"))
     b = per_side.where(F.col("__side").isin("both", "b"))
 
