@@ -176,3 +176,40 @@ DUPLICATE_PURCHASE_ROWS_SQL = """
 SELECT id, customer_id, amount, event_ts, day, COUNT(*) AS copies
 FROM purchases GROUP BY ALL HAVING COUNT(*) > 1
 """
+
+
+def restatement_diff(current: DataFrame, batch: DataFrame, part: str = "day") -> DataFrame:
+    """What a re-delivery changes, per partition it replaces, matched by full row.
+
+    For each partition value in ``batch``: ``old_rows`` and ``new_rows``, and
+    ``removed``/``added``, the bag differences (a row held twice before and
+    once after counts one removed). Rows are compared on every column with
+    NULL equal to NULL; the comparison shuffles by the whole row, so no key
+    concentrates work.
+    """
+    days = F.broadcast(batch.select(part).distinct())
+    old = current.join(days, part, "left_semi").select(*current.columns).withColumn("__old", F.lit(1)).withColumn("__new", F.lit(0))
+    new = batch.select(*current.columns).withColumn("__old", F.lit(0)).withColumn("__new", F.lit(1))
+    per_row = old.unionByName(new).groupBy(*current.columns).agg(
+        F.sum("__old").alias("__a"), F.sum("__new").alias("__b")
+    )
+    return per_row.groupBy(part).agg(
+        F.sum("__a").cast("long").alias("old_rows"),
+        F.sum("__b").cast("long").alias("new_rows"),
+        F.sum(F.greatest(F.col("__a") - F.col("__b"), F.lit(0))).cast("long").alias("removed"),
+        F.sum(F.greatest(F.col("__b") - F.col("__a"), F.lit(0))).cast("long").alias("added"),
+    )
+
+
+RESTATEMENT_DIFF_SQL = """
+WITH days AS (SELECT DISTINCT day FROM purchases_restated),
+tagged AS (
+  SELECT id, customer_id, amount, event_ts, day, 1 AS a, 0 AS b FROM purchases WHERE day IN (SELECT day FROM days)
+  UNION ALL
+  SELECT id, customer_id, amount, event_ts, day, 0, 1 FROM purchases_restated
+),
+per_row AS (SELECT id, customer_id, amount, event_ts, day, SUM(a) AS a, SUM(b) AS b FROM tagged GROUP BY ALL)
+SELECT day, CAST(SUM(a) AS BIGINT) AS old_rows, CAST(SUM(b) AS BIGINT) AS new_rows,
+       CAST(SUM(greatest(a - b, 0)) AS BIGINT) AS removed, CAST(SUM(greatest(b - a, 0)) AS BIGINT) AS added
+FROM per_row GROUP BY day
+"""

@@ -324,3 +324,26 @@ def run_records(
         status.alias("status"),
         cost.alias("cost_eur"),
     )
+
+
+def daily_cost_trend(runs: DataFrame, eur_per_hour: float = DEFAULT_EUR_PER_HOUR) -> DataFrame:
+    """Estimated spend per job family, variant and UTC start date.
+
+    Every logged row counts, whatever its status; rows whose ``start_ts``
+    cannot be read are left out. Columns: ``family``, ``type``, ``run_date``,
+    ``runs``, ``total_cost_eur`` and ``avg_cost_eur``.
+    """
+    dated = with_variant(runs).withColumn("__start", parse_utc_text("start_ts")).where(F.col("__start").isNotNull())
+    cost = run_cost("duration_seconds", eur_per_hour)
+    return dated.groupBy("family", "type", utc_date("__start").alias("run_date")).agg(
+        F.count(F.lit(1)).alias("runs"), F.sum(cost).alias("total_cost_eur"), F.avg(cost).alias("avg_cost_eur")
+    )
+
+
+DAILY_COST_TREND_SQL = f"""
+SELECT replace(replace(model_name, '_optimized', ''), '_baseline', '') AS family,
+       CASE WHEN ends_with(model_name, '_optimized') THEN 'optimized' ELSE 'baseline' END AS type,
+       CAST(timezone('UTC', start_parsed) AS DATE) AS run_date, COUNT(*) AS runs,
+       SUM(duration_seconds / 3600.0 * 2.5) AS total_cost_eur, AVG(duration_seconds / 3600.0 * 2.5) AS avg_cost_eur
+FROM ({PARSED_RUNS_SQL}) r WHERE start_parsed IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -452,3 +452,16 @@ def stream_hot_key_windows(spark: SparkSession, root: str) -> DataFrame:
     counts, out, ckpt = f"{work}/ops/hourly_key_counts", f"{work}/ops/hot_key_windows", f"{work}/checkpoints/hot"
     run_until_caught_up(hot_keys.publish_hot_key_windows(stream_table(spark, root, "purchases"), counts, out, ckpt))
     return hot_keys.read_hot_key_windows(spark, out)
+
+
+# --- further reports -----------------------------------------------------------
+
+
+def daily_cost_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated run spend per job family, variant and UTC start date."""
+    return runs.daily_cost_trend(_runs(spark, root))
+
+
+def restatement_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Rows removed and added by the re-delivery, per replaced day."""
+    return quality.restatement_diff(_purchases(spark, root), read_table(spark, root, "purchases_restated"))

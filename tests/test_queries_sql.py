@@ -63,6 +63,8 @@ CASES = [
     (jobs.stream_daily_sales, sales.DAILY_SALES_SQL),
     (jobs.stream_run_monitor, runs.SUCCESS_RATE_SQL),
     (jobs.stream_hot_key_windows, hot_keys.HOT_KEY_WINDOWS_SQL),
+    (jobs.daily_cost_trend, runs.DAILY_COST_TREND_SQL),
+    (jobs.restatement_diff, quality.RESTATEMENT_DIFF_SQL),
 ]
 
 ORDERED = {jobs.rows_per_day: profile.ROWS_PER_DAY_SQL, jobs.files_per_partition: layout.FILES_PER_PARTITION_SQL}
