@@ -112,3 +112,22 @@ def test_segment_and_uniform_values(spark):
     again = df.select(uniform_value("id", 0, 200, 42, "amount").alias("u")).collect()
     assert [r.u for r in rows] == [r.u for r in again]
     assert F is not None
+
+
+def test_composite_key_skips_nulls(spark):
+    from saltmarsh.functions import composite_key
+
+    df = spark.createDataFrame([(1, 0), (None, 0), (2, None)], "a long, b int")
+    assert [r.k for r in df.select(composite_key("a", "b").alias("k")).collect()] == ["1_0", "0", "2"]
+
+
+def test_days_before_and_offsets(spark):
+    from saltmarsh.functions import days_before, offset_timestamp
+
+    df = spark.createDataFrame([(dt.date(2025, 10, 8), 1799, 90)], "d date, n int, s int")
+    row = df.select(
+        days_before("d", "n").alias("back"),
+        iso_utc_text(offset_timestamp(due_at("d", 0, 0), "s")).alias("later"),
+    ).first()
+    assert row.back == dt.date(2025, 10, 8) - dt.timedelta(days=1799)
+    assert row.later == "2025-10-08T00:01:30.000000+00:00"
