@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from saltmarsh.sources.inventory import scan_file_inventory
 from saltmarsh.sources.lake import scan_parquet
 from saltmarsh.sources.sinks import overwrite_partitions, write_partitioned
 from saltmarsh.functions.text import partition_value
+from saltmarsh.functions.time import MICROS_PER_DAY
 
 log = logging.getLogger(__name__)
 
@@ -75,11 +77,15 @@ def reprocess_range(
     date) before publishing; on any mismatch nothing is written and an error
     is raised. Publishing replaces only the ``event_date`` folders in range.
     The tuned result (one row per date, segment and bucket) is checkpointed
-    once so the check and the publish use the same rows.
+    once so the check and the publish use the same rows. The facts are first
+    limited by a plain ``event_ts`` range, which Parquet row-group statistics
+    can use to skip data, and which keeps the naive job's Python rule to the
+    rows in range.
     """
     in_range = F.col("event_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
-    checked = cut_lineage(sales.daily_sales(purchases, customers).where(in_range))
-    plain = sales.daily_sales_plain(purchases, customers).where(in_range)
+    facts = purchases.where(event_time_within(lo, hi))
+    checked = cut_lineage(sales.daily_sales(facts, customers).where(in_range))
+    plain = sales.daily_sales_plain(facts, customers).where(in_range)
     parity = quality.parity_check(plain, checked)
     bad = parity.where(~F.col("count_match") | ~F.col("revenue_match")).limit(1).count()
     if bad:
@@ -88,6 +94,18 @@ def reprocess_range(
     return read_daily_sales(spark, out_path).where(in_range)
 
 
+def event_time_within(lo: str, hi: str, ts: str = "event_ts"):
+    """Predicate: the UTC date of ``ts`` lies in ``[lo, hi]``, as a plain range on ``ts``."""
+    start = dt.date.fromisoformat(lo)
+    stop = dt.date.fromisoformat(hi) + dt.timedelta(days=1)
+    epoch = dt.date(1970, 1, 1)
+
+    def micros(day):
+        return F.timestamp_micros(F.lit((day - epoch).days * MICROS_PER_DAY))
+
+    return (F.col(ts) >= micros(start)) & (F.col(ts) < micros(stop))
+
+
 def compact_dataset(
     spark: SparkSession,
     src: str,
