@@ -17,7 +17,7 @@ from saltmarsh.functions.keys import customer_segment, uniform_value
 from saltmarsh.functions.time import MICROS_PER_DAY, days_before
 from saltmarsh.sources import schemas
 
-# Signup dates fall 0 to 1,799 days before the reference date.
+# Signup dates fall 0 to 1,799 days before the as_of date.
 SIGNUP_SPAN_DAYS = 1800
 
 # Hot rows are timed in the second half of the day (12:00:00 to 23:59:59 UTC).
