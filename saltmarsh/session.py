@@ -16,11 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting one only in local mode."""
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
@@ -28,9 +35,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="saltmarsh-ckpt-")
         sc.setCheckpointDir(folder)
         return folder
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-    )
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
