@@ -140,3 +140,18 @@ WHERE day IS NOT NULL GROUP BY day
 SMALL_FILE_PARTITIONS_SQL = f"""
 SELECT * FROM ({FILE_SIZE_SUMMARY_SQL}) s WHERE avg_bytes < 8388608
 """
+
+# Sizes in base-1024 units with one decimal, rounded half-even, as SQL over a byte count ``n``.
+_HUMAN_SQL = """CASE
+  WHEN {n} < 1024 THEN printf('%.1f B', round_even({n}::DOUBLE, 1))
+  WHEN {n} < 1048576 THEN printf('%.1f KB', round_even({n} / 1024.0, 1))
+  WHEN {n} < 1073741824 THEN printf('%.1f MB', round_even({n} / 1048576.0, 1))
+  WHEN {n} < 1099511627776 THEN printf('%.1f GB', round_even({n} / 1073741824.0, 1))
+  WHEN {n} < 1125899906842624 THEN printf('%.1f TB', round_even({n} / 1099511627776.0, 1))
+  ELSE printf('%.1f PB', round_even({n} / 1125899906842624.0, 1)) END"""
+
+SMALL_FILE_REPORT_SQL = f"""
+SELECT day, files, bytes, avg_bytes, {_HUMAN_SQL.format(n="bytes")} AS total_h,
+       {_HUMAN_SQL.format(n="avg_bytes")} AS avg_h, avg_bytes < 8388608 AS small
+FROM ({FILE_SIZE_SUMMARY_SQL}) s ORDER BY day
+"""

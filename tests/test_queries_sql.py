@@ -67,7 +67,11 @@ CASES = [
     (jobs.restatement_diff, quality.RESTATEMENT_DIFF_SQL),
 ]
 
-ORDERED = {jobs.rows_per_day: profile.ROWS_PER_DAY_SQL, jobs.files_per_partition: layout.FILES_PER_PARTITION_SQL}
+ORDERED = {
+    jobs.rows_per_day: profile.ROWS_PER_DAY_SQL,
+    jobs.files_per_partition: layout.FILES_PER_PARTITION_SQL,
+    jobs.small_file_report: layout.SMALL_FILE_REPORT_SQL,
+}
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
