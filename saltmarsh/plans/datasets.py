@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from saltmarsh.operators import quality, sales
 from saltmarsh.operators.sales import daily_sales_sql
@@ -106,40 +109,64 @@ def event_time_within(lo: str, hi: str, ts: str = "event_ts"):
     return (F.col(ts) >= micros(start)) & (F.col(ts) < micros(stop))
 
 
-def compact_dataset(
+# Folder value Spark writes for a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def compact_files(
     spark: SparkSession,
     src: str,
     dst: str,
-    part: str = "day",
+    cols: Sequence[str] = ("day",),
     target_bytes: int = TARGET_FILE_BYTES,
+    schema: StructType | None = None,
 ) -> DataFrame:
-    """Rewrite a fragmented partitioned dataset at ``dst`` in files of about ``target_bytes``.
+    """Rewrite a fragmented dataset partitioned by ``cols`` into files of about ``target_bytes``.
 
     Each partition's size comes from the file inventory of ``src`` (no data is
     read for it). A partition of B bytes is written as ``ceil(B / target)``
     files by hashing every row into that many buckets, so every file but the
     smallest is at least half the target and a partition below the target
-    stays whole in one file. Rows and values are unchanged; ``src`` is only read.
+    stays whole in one file. The per-partition plan has one row per partition
+    and is broadcast. Rows and values are unchanged; ``src`` is only read.
+    Returns the compacted dataset as read back.
     """
     if dst.rstrip("/") == src.rstrip("/"):
         raise ValueError("compaction must write to a different path than its source")
-    sizes = (
-        scan_file_inventory(spark, src)
-        .select(partition_value("path", part).alias(part), "length")
-        .groupBy(part)
-        .agg(F.sum("length").alias("__bytes"))
-        .select(
-            F.col(part).cast("date").alias(part),
-            F.greatest(F.lit(1), F.ceil(F.col("__bytes") / F.lit(target_bytes))).cast("long").alias("__files"),
-        )
+    cols = list(cols)
+    data = scan_parquet(spark, src, schema)
+    types = {f.name: f.dataType for f in data.schema.fields}
+    def typed_value(c):
+        raw = partition_value("path", c)
+        return F.when(raw != F.lit(NULL_PARTITION), raw).try_cast(types[c]).alias(c)
+
+    inventory = scan_file_inventory(spark, src).select(*[typed_value(c) for c in cols], "length")
+    sizes = inventory.groupBy(*cols).agg(
+        F.greatest(F.lit(1), F.ceil(F.sum("length") / F.lit(target_bytes))).cast("long").alias("__files")
     )
     total_files = sizes.agg(F.sum("__files")).first()[0] or 1
-    data = read_purchases(spark, src)
-    bucketed = data.join(F.broadcast(sizes), part, "left").withColumn(
+    matches = [data[c].eqNullSafe(F.col(f"__p_{c}")) for c in cols]
+    condition = matches[0]
+    for m in matches[1:]:
+        condition = condition & m
+    plan = sizes.select(*[F.col(c).alias(f"__p_{c}") for c in cols], "__files")
+    bucketed = data.join(F.broadcast(plan), condition, "left").withColumn(
         "__bucket", F.pmod(F.xxhash64(*data.columns), F.coalesce(F.col("__files"), F.lit(1)))
     )
-    shaped = bucketed.repartition(int(total_files), part, "__bucket").drop("__files", "__bucket")
-    shaped.write.mode("overwrite").partitionBy(part).parquet(dst)
+    shaped = bucketed.repartition(int(total_files), *cols, "__bucket").select(*data.columns)
+    shaped.write.mode("overwrite").partitionBy(*cols).parquet(dst)
+    return scan_parquet(spark, dst, schema).select(*data.columns)
+
+
+def compact_dataset(
+    spark: SparkSession,
+    src: str,
+    dst: str,
+    part: str = "day",
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """``compact_files`` for a ``day``-partitioned purchases dataset, with its declared schema."""
+    compact_files(spark, src, dst, [part], target_bytes, schemas.PURCHASES)
     return read_purchases(spark, dst)
 
 

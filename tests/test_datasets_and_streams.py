@@ -158,3 +158,15 @@ def test_watermark_audit_counts_dropped_rows(spark, folder):
     audit = late_audit.late_row_audit(spark, query)
     assert audit.agg(F.sum("rows_dropped")).first()[0] == 1
     assert audit.agg(F.sum("input_rows")).first()[0] == 3
+
+
+def test_compact_files_with_two_partition_columns(spark, sf_tiny, folder):
+    purchases = read_table(spark, sf_tiny, "purchases").withColumn("hot", (F.col("customer_id") == 0).cast("string"))
+    src, dst = f"{folder}/src", f"{folder}/dst"
+    purchases.repartition(8).write.partitionBy("day", "hot").parquet(src)
+    out = datasets.compact_files(spark, src, dst, ["day", "hot"], target_bytes=1 << 30)
+    assert_same_bag(out.select(*purchases.columns), purchases)
+    for d in day_folders(dst):
+        for h in os.listdir(f"{dst}/{d}"):
+            if h.startswith("hot="):
+                assert len(data_files(f"{dst}/{d}/{h}")) == 1
