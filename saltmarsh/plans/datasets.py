@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from collections.abc import Sequence
 
@@ -23,7 +22,6 @@ from saltmarsh.sources.sinks import overwrite_partitions, write_partitioned
 from saltmarsh.functions.text import partition_value
 from saltmarsh.functions.time import MICROS_PER_DAY
 
-log = logging.getLogger(__name__)
 
 
 def read_purchases(spark: SparkSession, path: str) -> DataFrame:
