@@ -347,3 +347,70 @@ SELECT replace(replace(model_name, '_optimized', ''), '_baseline', '') AS family
        SUM(duration_seconds / 3600.0 * 2.5) AS total_cost_eur, AVG(duration_seconds / 3600.0 * 2.5) AS avg_cost_eur
 FROM ({PARSED_RUNS_SQL}) r WHERE start_parsed IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+def slow_runs(runs: DataFrame, factor: float = 5.0, max_group_values: int = DEFAULT_MAX_GROUP_VALUES) -> DataFrame:
+    """Successful runs at least ``factor`` times slower than their job's median.
+
+    The median is the exact interpolated median of the job's successful
+    durations (as in ``runtime_summary``); it is one row per job, joined back
+    to the runs. Columns: ``model_name``, ``run_id``, ``end_ts``,
+    ``duration_seconds``, ``median_s``, ``slowdown``.
+    """
+    ok = successful_runs(runs).where(F.col("duration_seconds").isNotNull())
+    medians = exact_percentiles(ok, ["model_name"], "duration_seconds", {"median_s": 0.5}, max_group_values)
+    return (
+        ok.join(medians, "model_name")
+        .where((F.col("median_s") > 0) & (F.col("duration_seconds") >= F.lit(float(factor)) * F.col("median_s")))
+        .select(
+            "model_name",
+            "run_id",
+            "end_ts",
+            "duration_seconds",
+            "median_s",
+            (F.col("duration_seconds") / F.col("median_s")).alias("slowdown"),
+        )
+    )
+
+
+def cost_rate_audit(runs: DataFrame, eur_per_hour: float = DEFAULT_EUR_PER_HOUR, tolerance: float = 0.005) -> DataFrame:
+    """Per job: logged costs that do not match the standard hourly rate.
+
+    A run's implied rate is ``cost_eur / duration_seconds * 3600``; it matches
+    when within ``tolerance`` EUR per hour of ``eur_per_hour``. Rows without a
+    logged cost or with a zero duration are not costed. Columns:
+    ``model_name``, ``costed_runs``, ``off_rate_runs``, ``off_rate_share``,
+    ``max_rate``.
+    """
+    implied = F.try_divide(F.col("cost_eur") * F.lit(3600.0), F.col("duration_seconds"))
+    costed = runs.select("model_name", implied.alias("rate")).where(F.col("rate").isNotNull())
+    off = F.abs(F.col("rate") - F.lit(float(eur_per_hour))) > F.lit(float(tolerance))
+    return (
+        costed.groupBy("model_name")
+        .agg(F.count(F.lit(1)).alias("costed_runs"), F.count_if(off).alias("off_rate_runs"), F.max("rate").alias("max_rate"))
+        .select(
+            "model_name",
+            "costed_runs",
+            "off_rate_runs",
+            safe_ratio("off_rate_runs", "costed_runs").alias("off_rate_share"),
+            "max_rate",
+        )
+    )
+
+
+SLOW_RUNS_SQL = """
+WITH ok AS (SELECT * FROM job_runs WHERE starts_with(status, 'SUCCESS') AND duration_seconds IS NOT NULL),
+m AS (SELECT model_name, quantile_cont(duration_seconds, 0.5) AS median_s FROM ok GROUP BY model_name)
+SELECT ok.model_name, run_id, end_ts, duration_seconds, median_s, duration_seconds / median_s AS slowdown
+FROM ok JOIN m USING (model_name)
+WHERE median_s > 0 AND duration_seconds >= 5.0 * median_s
+"""
+
+COST_RATE_AUDIT_SQL = """
+WITH c AS (
+  SELECT model_name, cost_eur * 3600.0 / NULLIF(duration_seconds, 0) AS rate FROM job_runs
+)
+SELECT model_name, COUNT(*) AS costed_runs, COUNT(*) FILTER (WHERE abs(rate - 2.5) > 0.005) AS off_rate_runs,
+       COUNT(*) FILTER (WHERE abs(rate - 2.5) > 0.005) * 1.0 / COUNT(*) AS off_rate_share, MAX(rate) AS max_rate
+FROM c WHERE rate IS NOT NULL GROUP BY model_name
+"""

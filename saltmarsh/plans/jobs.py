@@ -465,3 +465,13 @@ def daily_cost_trend(spark: SparkSession, root: str) -> DataFrame:
 def restatement_diff(spark: SparkSession, root: str) -> DataFrame:
     """Rows removed and added by the re-delivery, per replaced day."""
     return quality.restatement_diff(_purchases(spark, root), read_table(spark, root, "purchases_restated"))
+
+
+def slow_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Successful runs at least five times slower than their job's median."""
+    return runs.slow_runs(_runs(spark, root))
+
+
+def cost_rate_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per job, logged costs priced at a rate other than 2.50 EUR per hour."""
+    return runs.cost_rate_audit(_runs(spark, root))

@@ -65,6 +65,8 @@ CASES = [
     (jobs.stream_hot_key_windows, hot_keys.HOT_KEY_WINDOWS_SQL),
     (jobs.daily_cost_trend, runs.DAILY_COST_TREND_SQL),
     (jobs.restatement_diff, quality.RESTATEMENT_DIFF_SQL),
+    (jobs.slow_runs, runs.SLOW_RUNS_SQL),
+    (jobs.cost_rate_audit, runs.COST_RATE_AUDIT_SQL),
 ]
 
 ORDERED = {
