@@ -170,3 +170,24 @@ def test_compact_files_with_two_partition_columns(spark, sf_tiny, folder):
         for h in os.listdir(f"{dst}/{d}"):
             if h.startswith("hot="):
                 assert len(data_files(f"{dst}/{d}/{h}")) == 1
+
+
+def test_streams_resume_when_more_files_arrive(spark, sf_tiny, folder):
+    purchases = read_table(spark, sf_tiny, "purchases")
+    customers = read_table(spark, sf_tiny, "customers")
+    src = f"{folder}/arrivals"
+    early = purchases.where(F.col("day") < F.lit("2025-10-01").cast("date"))
+    late = purchases.where(F.col("day") >= F.lit("2025-10-01").cast("date"))
+    early.write.mode("append").parquet(src)
+    stream = spark.readStream.schema(schemas.PURCHASES).parquet(src)
+    out, ckpt = f"{folder}/ingested", f"{folder}/ckpt"
+    live, live_ckpt = f"{folder}/live", f"{folder}/live_ckpt"
+    run_until_caught_up(ingest.ingest_purchases(stream, out, ckpt))
+    run_until_caught_up(stream_sales.publish_daily_sales(stream, customers, live, live_ckpt))
+    assert_same_bag(ingest.read_ingested(spark, out), early)
+    late.write.mode("append").parquet(src)
+    run_until_caught_up(ingest.ingest_purchases(stream, out, ckpt))
+    run_until_caught_up(stream_sales.publish_daily_sales(stream, customers, live, live_ckpt))
+    assert_same_bag(ingest.read_ingested(spark, out), purchases)
+    got = spark.read.parquet(live).select(*sales.SALES_COLUMNS)
+    assert_same_bag(got, sales.daily_sales(purchases, customers))
