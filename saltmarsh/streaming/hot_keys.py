@@ -1,9 +1,10 @@
 """Per hour of event time, the most frequent customer id, as purchases stream in.
 
 Each micro-batch is reduced to counts per ``(hour, customer_id)`` and stored
-under its own ``batch_id`` folder (overwritten if the batch is replayed, so
-each batch counts once). The hourly summary of every day the batch touched is
-then recomputed from the stored counts and replaces only those days' folders.
+under its own ``window_day``/``batch_id`` folders (overwritten if the batch is
+replayed, so each batch counts once). The hourly summary of every day the
+batch touched is then recomputed from those days' stored counts and replaces
+only those days' folders.
 Late rows simply add counts to old hours, so the result covers all input.
 """
 
@@ -57,21 +58,35 @@ def summarize_windows(counts: DataFrame) -> DataFrame:
 def publish_hot_key_windows(
     stream: DataFrame, counts_path: str, summary_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain the hourly hot-key summary at ``summary_path`` (one folder per UTC day)."""
+    """Maintain the hourly hot-key summary at ``summary_path`` (one folder per UTC day).
+
+    Stored counts are partitioned by ``window_day`` and then ``batch_id``, so
+    each batch reads back only the days it touched (a calendar-bounded list)
+    and a replayed batch overwrites exactly its own folders.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        deltas = hourly_key_counts(batch).withColumn("batch_id", F.lit(batch_id))
-        (
-            deltas.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(counts_path)
+        deltas = (
+            hourly_key_counts(batch)
+            .withColumn("window_day", utc_date("window_start"))
+            .withColumn("batch_id", F.lit(batch_id))
+            .persist()
         )
-        stored = spark.read.parquet(counts_path).withColumn("window_day", utc_date("window_start"))
-        touched = stored.where(F.col("batch_id") == batch_id).select("window_day").distinct()
-        affected = stored.join(touched, "window_day", "left_semi")
-        summary = summarize_windows(affected).withColumn("window_day", utc_date("window_start"))
+        try:
+            (
+                deltas.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("window_day", "batch_id")
+                .parquet(counts_path)
+            )
+            days = [r["window_day"] for r in deltas.select("window_day").distinct().collect()]
+        finally:
+            deltas.unpersist()
+        if not days:
+            return
+        stored = spark.read.parquet(counts_path).where(F.col("window_day").isin(days))
+        summary = summarize_windows(stored).withColumn("window_day", utc_date("window_start"))
         (
             summary.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
