@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +42,22 @@ def salt_for_row(
     return F.when(_c(key).isin(hot), spread).otherwise(F.lit(0))
 
 
+def salt_by_key(key: Column | str, salts: Mapping, row_cols: Iterable[Column | str]) -> Column:
+    """Salt in ``0..salts[key]-1`` for keys listed in ``salts``, 0 for every other row.
+
+    ``salts`` maps each hot key to its own number of salts, so a key holding a
+    third of the rows can be cut into more slices than one holding 1%.
+    """
+    if not salts:
+        return F.lit(0)
+    pairs = []
+    for k, n in salts.items():
+        pairs += [F.lit(k), F.lit(int(n))]
+    count = F.element_at(F.create_map(*pairs), _c(key))
+    spread = F.pmod(F.xxhash64(*[_c(c) for c in row_cols]), count.cast("long")).cast("int")
+    return F.when(_c(key).isNotNull() & count.isNotNull(), spread).otherwise(F.lit(0))
+
+
 def uniform_value(id_col: Column | str, lo: float, hi: float, seed: int, tag: str = "") -> Column:
     """Deterministic uniform double in ``[lo, hi)`` derived from a row id.
 

@@ -16,13 +16,14 @@ NULL dimension columns. The strategies differ only in how Spark moves data:
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from saltmarsh.functions.keys import salt_for_row
+from saltmarsh.functions.keys import salt_by_key, salt_for_row
 
 log = logging.getLogger(__name__)
 
@@ -120,21 +121,52 @@ def replicate_hot_keys(
     return dim.withColumn(salt_col, F.explode(F.sequence(F.lit(0), top)))
 
 
+def salts_per_key(
+    fact: DataFrame,
+    key: str,
+    threshold_pct: float = DEFAULT_HOT_THRESHOLD_PCT,
+    tasks: int | None = None,
+    max_salts: int = 1024,
+) -> dict:
+    """Hot keys with a salt count each, sized so every slice is about one task's share.
+
+    A key holding a fraction f of the rows gets ``ceil(f * tasks)`` salts
+    (``tasks`` defaults to ``spark.sql.shuffle.partitions``), capped at
+    ``max_salts``. The result has at most ``100 / threshold_pct`` entries.
+    """
+    if tasks is None:
+        tasks = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = hot_key_candidates(fact, key, threshold_pct).collect()
+    return {r[key]: max(1, min(max_salts, math.ceil(r["pct"] / 100.0 * tasks))) for r in rows}
+
+
 def join_salted(
     fact: DataFrame,
     dim: DataFrame,
     key: str,
     hot_keys: Sequence | None = None,
-    n: int = DEFAULT_SALTS,
+    n: int | str = DEFAULT_SALTS,
     threshold_pct: float = DEFAULT_HOT_THRESHOLD_PCT,
 ) -> DataFrame:
-    """Shuffle join on ``(key, salt)`` so each hot key's rows spread over ``n`` tasks.
+    """Shuffle join on ``(key, salt)`` so each hot key's rows spread over several tasks.
 
     Only hot keys are replicated on the dimension side, so other rows are
     never multiplied. With ``hot_keys=None`` they are found from the data
-    (``hot_key_candidates``). The salt is a typed integer column compared with
-    ``=``, so a NULL key still matches nothing.
+    (``hot_key_candidates``). ``n`` salts are used per hot key; ``n="auto"``
+    sizes each key's salt count from its share (``salts_per_key``). The salt is
+    a typed integer column compared with ``=``, so a NULL key still matches
+    nothing.
     """
+    if n == "auto":
+        salts = salts_per_key(fact, key, threshold_pct)
+        if hot_keys is not None:
+            salts = {k: v for k, v in salts.items() if k in set(hot_keys)}
+        salted_fact = fact.withColumn(SALT, salt_by_key(key, salts, list(fact.columns)))
+        top = F.element_at(F.create_map(*[F.lit(x) for kv in salts.items() for x in kv]), F.col(key)) if salts else None
+        last = F.coalesce(top - 1, F.lit(0)) if top is not None else F.lit(0)
+        salted_dim = dim.withColumn(SALT, F.explode(F.sequence(F.lit(0), last.cast("int"))))
+        joined = salted_fact.join(salted_dim.hint("shuffle_hash"), [key, SALT], "left")
+        return joined.select(*_enriched_order(fact, dim, key))
     if hot_keys is None:
         hot_keys = find_hot_keys(fact, key, threshold_pct)
     salted_fact = salt_hot_keys(fact, key, hot_keys, n, SALT)

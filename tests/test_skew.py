@@ -75,3 +75,24 @@ def test_preaggregation_removes_the_hot_key_before_the_join(spark, capsys):
     first_agg = plan.index("partial_count")
     join = plan.index("Join")
     assert first_agg > join  # printed bottom-up: the partial aggregate sits below the join
+
+
+def test_auto_salts_follow_each_keys_share(spark):
+    fact, dim = skewed(spark)
+    salts = joins.salts_per_key(fact, "customer_id", 1.0, tasks=64)
+    assert salts[0] == 22 and all(v == 1 for k, v in salts.items() if k != 0)
+    expected = joins.join_left(fact, dim, "customer_id")
+    got = joins.join_salted(fact, dim, "customer_id", n="auto")
+    from tests.helpers import assert_same_bag
+
+    assert_same_bag(got, expected)
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        auto_max = largest_task(joins.join_salted(fact, dim, "customer_id", n="auto"))
+        fixed_max = largest_task(joins.join_salted(fact, dim, "customer_id", hot_keys=[0], n=4))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert auto_max < fixed_max and auto_max < 20_000 / 4
