@@ -39,3 +39,22 @@ def overwrite_each_batch(path: str):
         batch.write.mode("overwrite").parquet(path)
 
     return publish
+
+
+def static_side(dim: DataFrame, key: str, max_broadcast_bytes: int) -> DataFrame:
+    """Prepare a static table for joining to every micro-batch of a stream.
+
+    Within the proven size bound it is broadcast. Above it, it is persisted
+    hash-partitioned by ``key`` into ``spark.sql.shuffle.partitions`` parts,
+    the layout a shuffle join of each micro-batch needs, so each batch
+    shuffles only its own rows and never the table again.
+    """
+    from pyspark import StorageLevel
+    from pyspark.sql import functions as F
+
+    from saltmarsh.operators.joins import broadcast_size_bound
+
+    if broadcast_size_bound(dim) <= max_broadcast_bytes:
+        return F.broadcast(dim)
+    parts = int(dim.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dim.repartition(parts, key).persist(StorageLevel.MEMORY_AND_DISK)

@@ -19,7 +19,7 @@ from saltmarsh.functions.amounts import bucket_amount
 from saltmarsh.functions.time import utc_date
 from saltmarsh.operators import joins
 from saltmarsh.operators.sales import SALES_COLUMNS
-from saltmarsh.streaming.common import start
+from saltmarsh.streaming.common import start, static_side
 
 AUDIT_SCHEMA = StructType(
     [
@@ -33,9 +33,7 @@ AUDIT_SCHEMA = StructType(
 
 def watermarked_daily_sales(stream: DataFrame, customers: DataFrame, delay: str = "1 day") -> DataFrame:
     """Daily sales over UTC days of ``event_ts``, finalised by a watermark of ``delay``."""
-    dim = customers.select("customer_id", "segment")
-    if joins.broadcast_size_bound(dim) <= joins.DEFAULT_MAX_BROADCAST_BYTES:
-        dim = F.broadcast(dim)
+    dim = static_side(customers.select("customer_id", "segment"), "customer_id", joins.DEFAULT_MAX_BROADCAST_BYTES)
     rows = (
         stream.where(F.col("event_ts").isNotNull())
         .withWatermark("event_ts", delay)

@@ -10,7 +10,7 @@ from saltmarsh.functions.amounts import bucket_amount
 from saltmarsh.functions.time import utc_date
 from saltmarsh.operators import joins
 from saltmarsh.operators.sales import SALES_COLUMNS
-from saltmarsh.streaming.common import overwrite_each_batch, start
+from saltmarsh.streaming.common import overwrite_each_batch, start, static_side
 
 
 def running_daily_sales(
@@ -22,12 +22,11 @@ def running_daily_sales(
 
     Each purchase is joined to the static customer table (left outer, so an
     unknown customer gives a NULL segment). The dimension is broadcast when
-    its size bound fits, else joined by Spark's own choice. The state is one
-    row per output group, so it stays small however long the stream runs.
+    its size bound fits, else kept hash-partitioned by customer so micro-batches
+    shuffle only their own rows (``static_side``). The state is one row per
+    output group, so it stays small however long the stream runs.
     """
-    dim = customers.select("customer_id", "segment")
-    if joins.broadcast_size_bound(dim) <= max_broadcast_bytes:
-        dim = F.broadcast(dim)
+    dim = static_side(customers.select("customer_id", "segment"), "customer_id", max_broadcast_bytes)
     rows = stream.select(
         "customer_id",
         utc_date("event_ts").alias("event_date"),

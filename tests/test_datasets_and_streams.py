@@ -191,3 +191,20 @@ def test_streams_resume_when_more_files_arrive(spark, sf_tiny, folder):
     assert_same_bag(ingest.read_ingested(spark, out), purchases)
     got = spark.read.parquet(live).select(*sales.SALES_COLUMNS)
     assert_same_bag(got, sales.daily_sales(purchases, customers))
+
+
+def test_stream_daily_sales_with_a_partitioned_dimension(spark, sf_tiny, folder):
+    purchases = read_table(spark, sf_tiny, "purchases")
+    customers = read_table(spark, sf_tiny, "customers")
+    stream = stream_table(spark, sf_tiny, "purchases")
+    out, ckpt = f"{folder}/live", f"{folder}/ckpt"
+    query = (
+        stream_sales.running_daily_sales(stream, customers, max_broadcast_bytes=0)
+        .writeStream.outputMode("complete")
+        .foreachBatch(lambda df, _: df.write.mode("overwrite").parquet(out))
+        .option("checkpointLocation", ckpt)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_caught_up(query)
+    assert_same_bag(spark.read.parquet(out).select(*sales.SALES_COLUMNS), sales.daily_sales(purchases, customers))
