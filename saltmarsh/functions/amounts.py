@@ -40,17 +40,33 @@ def bucket_amount(
     return expr.otherwise(F.lit(labels[-1]))
 
 
-def default_bucket_rule(amount: float | None) -> str:
-    """The report's bucket rule as plain Python, for rows handled one at a time."""
-    if amount is None:
-        return DEFAULT_NULL_LABEL
-    if amount != amount:  # NaN sorts above every number, as in Spark
-        return DEFAULT_LABELS[-1]
-    if amount < DEFAULT_BOUNDS[0]:
-        return DEFAULT_LABELS[0]
-    if amount < DEFAULT_BOUNDS[1]:
-        return DEFAULT_LABELS[1]
-    return DEFAULT_LABELS[2]
+def bucket_rule(
+    bounds: Sequence[float] = DEFAULT_BOUNDS,
+    labels: Sequence[str] = DEFAULT_LABELS,
+    null_label: str = DEFAULT_NULL_LABEL,
+) -> Callable[[float | None], str]:
+    """A plain-Python bucket rule for one value at a time, same ranges as ``bucket_amount``.
+
+    The rule is built as a closure, so it travels to Python workers by value
+    and needs nothing installed there.
+    """
+    edges = tuple(float(b) for b in bounds)
+    names = tuple(labels)
+
+    def rule(amount: float | None) -> str:
+        if amount is None:
+            return null_label
+        if amount != amount:  # NaN sorts above every number, as in Spark
+            return names[-1]
+        for edge, name in zip(edges, names):
+            if amount < edge:
+                return name
+        return names[-1]
+
+    return rule
+
+
+default_bucket_rule = bucket_rule()
 
 
 def bucket_udf(amount: Column | str, rule: Callable[[float | None], str] = default_bucket_rule) -> Column:

@@ -86,11 +86,24 @@ def hot_key_candidates(
     )
 
 
-def find_hot_keys(fact: DataFrame, key: str, threshold_pct: float = DEFAULT_HOT_THRESHOLD_PCT) -> list:
-    """The hot keys as a Python list; bounded by ``100 / threshold_pct`` entries."""
+def _hot_key_estimates(fact: DataFrame, key: str, threshold_pct: float) -> list:
+    from saltmarsh.operators.sketches import heavy_hitter_shares
+
     if threshold_pct <= 0:
         raise ValueError("threshold_pct must be positive so the key list stays bounded")
-    return [r[key] for r in hot_key_candidates(fact, key, threshold_pct).select(key).collect()]
+    return heavy_hitter_shares(fact, key, threshold_pct, threshold_pct / 10.0).collect()
+
+
+def find_hot_keys(fact: DataFrame, key: str, threshold_pct: float = DEFAULT_HOT_THRESHOLD_PCT) -> list:
+    """Keys holding about ``threshold_pct`` percent of the rows or more, as a Python list.
+
+    Found with the bounded-memory heavy-hitter pass: every key at or above the
+    threshold is included, plus possibly keys just below it. Each task ships
+    a fixed-size summary to the shuffle instead of one row per distinct key,
+    and the list has at most about ``100 / threshold_pct`` entries. Any hot-key
+    set gives the same join rows, so the approximation only shapes the work.
+    """
+    return [r[key] for r in _hot_key_estimates(fact, key, threshold_pct)]
 
 
 def salt_hot_keys(
@@ -132,11 +145,12 @@ def salts_per_key(
 
     A key holding a fraction f of the rows gets ``ceil(f * tasks)`` salts
     (``tasks`` defaults to ``spark.sql.shuffle.partitions``), capped at
-    ``max_salts``. The result has at most ``100 / threshold_pct`` entries.
+    ``max_salts``; shares come from the heavy-hitter pass (``find_hot_keys``).
+    The result has at most about ``100 / threshold_pct`` entries.
     """
     if tasks is None:
         tasks = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = hot_key_candidates(fact, key, threshold_pct).collect()
+    rows = _hot_key_estimates(fact, key, threshold_pct)
     return {r[key]: max(1, min(max_salts, math.ceil(r["pct"] / 100.0 * tasks))) for r in rows}
 
 

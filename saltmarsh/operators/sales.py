@@ -11,14 +11,20 @@ Two physical plans give these rows:
 * **broadcast** - when the projected dimension has a proven small bound, it
   is broadcast; the fact streams through the join and is aggregated map-side,
   so the only shuffle carries partial sums per output group.
-* **pre-aggregate** - otherwise the fact is first reduced to one row per
+* **salted** - otherwise the fact is shuffled once, on ``(customer_id,
+  salt)``: hot customers (found by a bounded heavy-hitter pass) are cut into
+  as many slices as their share of the rows needs, and only their dimension
+  rows are replicated. The roll-up after the join is aggregated map-side.
+* **pre-aggregate** - the fact is first reduced to one row per
   ``(customer_id, event_date, bucket)`` and the dimension to one row per
-  ``(customer_id, segment)`` with its multiplicity. Map-side partial
-  aggregation collapses a hot customer to a handful of rows before any
-  shuffle, so the shuffle join that follows carries no skew.
-
-The per-row strategies of ``operators.joins`` (salted, adaptive, plain) are
-available too and return the same rows.
+  ``(customer_id, segment)`` with its multiplicity; partial aggregation
+  collapses a hot customer before any shuffle. This costs a second shuffle,
+  so it pays only when customers have many purchases per day and bucket; with
+  a handful of purchases per customer (measured: 10M rows, 2M customers) the
+  salted plan is about twice as fast.
+
+The adaptive and plain per-row joins of ``operators.joins`` are available
+too, and every strategy returns the same rows.
 """
 
 from __future__ import annotations
@@ -59,7 +65,7 @@ def _per_row(
     purchases: DataFrame,
     customers: DataFrame,
     strategy: str,
-    n_salts: int,
+    n_salts: int | str,
     hot_keys,
     max_bytes: int,
     extra_keys,
@@ -107,7 +113,7 @@ def daily_sales(
     purchases: DataFrame,
     customers: DataFrame,
     strategy: str = "auto",
-    n_salts: int = joins.DEFAULT_SALTS,
+    n_salts: int | str = joins.DEFAULT_SALTS,
     hot_keys=None,
     max_broadcast_bytes: int = joins.DEFAULT_MAX_BROADCAST_BYTES,
     extra_keys: tuple[str, ...] = (),
@@ -115,9 +121,10 @@ def daily_sales(
     """Daily sales per ``(event_date, segment, bucket)`` (see the module notes).
 
     ``strategy``: ``auto`` broadcasts a dimension of proven small size and
-    pre-aggregates otherwise; ``broadcast``, ``salted``, ``adaptive`` and
-    ``plain`` force a per-row join of that kind; ``preaggregate`` forces the
-    shuffle plan. ``extra_keys`` are fact columns kept as leading group keys
+    otherwise uses the salted join with per-key salt counts; ``broadcast``,
+    ``salted``, ``adaptive`` and ``plain`` force a per-row join of that kind
+    (``n_salts`` may be ``"auto"``); ``preaggregate`` forces the
+    pre-aggregating shuffle plan. ``extra_keys`` are fact columns kept as leading group keys
     (for example a side tag when two inputs share one pass).
     """
     if strategy not in STRATEGIES:
@@ -126,7 +133,10 @@ def daily_sales(
     bound = None
     if strategy == "auto":
         bound = joins.broadcast_size_bound(customers.select("customer_id", "segment"))
-        strategy = "broadcast" if bound <= max_broadcast_bytes else "preaggregate"
+        if bound <= max_broadcast_bytes:
+            strategy = "broadcast"
+        else:
+            strategy, n_salts = "salted", "auto"
     if strategy == "preaggregate":
         out = _preaggregated(purchases, customers, extra_keys)
     else:

@@ -18,51 +18,74 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], key: str, counters: int) -> Iterator[pd.DataFrame]:
-    summary = pd.Series(dtype="int64")
-    rows = 0
-    for batch in batches:
-        rows += len(batch)
-        values = batch[key].dropna()
-        if values.empty:
-            continue
-        summary = summary.add(values.astype("int64").value_counts(), fill_value=0).astype("int64")
-        if len(summary) > counters:
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    keys = pd.array(list(summary.index) + [None], dtype="Int64")
-    counts = list(summary.astype("int64").values) + [rows]
-    yield pd.DataFrame({key: keys, "count": pd.array(counts, dtype="int64")})
+def misra_gries_summarizer(key: str, counters: int):
+    """A ``mapInPandas`` function that summarises one task's keys in ``counters`` counters.
 
+    It emits the surviving ``(key, count)`` pairs and one row with a NULL key
+    whose count is the task's row count. Built as a closure, so it travels to
+    Python workers by value.
+    """
 
-def heavy_hitters(
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            rows += len(batch)
+            values = batch[key].dropna()
+            if values.empty:
+                continue
+            summary = summary.add(values.astype("int64").value_counts(), fill_value=0).astype("int64")
+            if len(summary) > counters:
+                cut = summary.nlargest(counters + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        keys = pd.array(list(summary.index) + [None], dtype="Int64")
+        counts = list(summary.astype("int64").values) + [rows]
+        yield pd.DataFrame({key: keys, "count": pd.array(counts, dtype="int64")})
+
+    return summarize
+
+
+def heavy_hitter_shares(
     df: DataFrame,
     key: str,
     support_pct: float = 1.0,
     max_error_pct: float = 0.1,
 ) -> DataFrame:
-    """Keys holding at least ``support_pct`` percent of all rows, with estimates.
-
-    The total counts every row, NULL keys included; NULL is never reported.
-    Every key at or above the support is returned; a returned key holds at
-    least ``support_pct - max_error_pct / 2`` percent; ``est_count`` is within
-    ``max_error_pct / 2`` percent of all rows of the true count. ``key`` must
-    be an integral column.
-    """
+    """``heavy_hitters`` with two more columns: ``total`` rows and the estimated ``pct``."""
     if max_error_pct >= support_pct:
         raise ValueError("max_error_pct must be below support_pct")
     counters = int(math.ceil(200.0 / max_error_pct))
     out_schema = StructType([StructField(key, LongType()), StructField("count", LongType())])
     partial = df.select(F.col(key).cast("long").alias(key)).mapInPandas(
-        lambda it: _misra_gries(it, key, counters), out_schema
+        misra_gries_summarizer(key, counters), out_schema
     )
     merged = partial.groupBy(key).agg(F.sum("count").alias("est_count"))
     total = merged.where(F.col(key).isNull()).select(F.sum("est_count")).scalar()
     slack = 1.0 / (counters + 1)
     floor_share = support_pct / 100.0 - slack
-    return merged.where(F.col(key).isNotNull()).where(
-        F.col("est_count").cast("double") >= F.lit(floor_share) * total.cast("double")
-    ).select(key, "est_count")
+    return (
+        merged.where(F.col(key).isNotNull())
+        .where(F.col("est_count").cast("double") >= F.lit(floor_share) * total.cast("double"))
+        .select(key, "est_count", total.alias("total"), (F.col("est_count") * F.lit(100.0) / total).alias("pct"))
+    )
+
+
+def heavy_hitters(
+    df: DataFrame,
+    key: str,
+    support_pct: float = 1.0,
+    max_error_pct: float = 0.1,
+) -> DataFrame:
+    """Keys holding at least ``support_pct`` percent of all rows, with estimates.
+
+    The total counts every row, NULL keys included; NULL is never reported.
+    Every key at or above the support is returned; a returned key holds at
+    least ``support_pct - max_error_pct / 2`` percent; ``est_count`` is within
+    ``max_error_pct / 2`` percent of all rows of the true count. ``key`` must
+    be an integral column. Each task sends at most ``200 / max_error_pct + 1``
+    rows to the shuffle, whatever the data.
+    """
+    return heavy_hitter_shares(df, key, support_pct, max_error_pct).select(key, "est_count")
 
 
 def approx_quantiles(

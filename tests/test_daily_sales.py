@@ -91,3 +91,12 @@ def test_late_purchases(spark, sf_small):
     out = sales.late_purchases(read_table(spark, sf_small, "purchases"))
     assert_matches_sql(out, sales.LATE_PURCHASES_SQL, sf_small)
     assert out.where(F.col("lag_days") == 0).count() == 0
+
+
+def test_auto_without_broadcast_uses_salts_and_matches_sql(spark, sf_small, capsys):
+    purchases = read_table(spark, sf_small, "purchases")
+    customers = read_table(spark, sf_small, "customers")
+    out = sales.daily_sales(purchases, customers, max_broadcast_bytes=0)
+    assert_matches_sql(out, sales.DAILY_SALES_SQL, sf_small)
+    out.explain()
+    assert "__salt" in capsys.readouterr().out

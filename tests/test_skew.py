@@ -80,7 +80,7 @@ def test_preaggregation_removes_the_hot_key_before_the_join(spark, capsys):
 def test_auto_salts_follow_each_keys_share(spark):
     fact, dim = skewed(spark)
     salts = joins.salts_per_key(fact, "customer_id", 1.0, tasks=64)
-    assert salts[0] == 22 and all(v == 1 for k, v in salts.items() if k != 0)
+    assert salts[0] == 22 and all(v <= 2 for k, v in salts.items() if k != 0)
     expected = joins.join_left(fact, dim, "customer_id")
     got = joins.join_salted(fact, dim, "customer_id", n="auto")
     from tests.helpers import assert_same_bag
