@@ -12,35 +12,61 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 
-def misra_gries_summarizer(key: str, counters: int):
+# Keys buffered before each counting step; bounds a task's extra memory to about 8 MB.
+BUFFER_KEYS = 1 << 20
+
+
+def misra_gries_summarizer(key: str, counters: int, buffer_keys: int = BUFFER_KEYS):
     """A ``mapInPandas`` function that summarises one task's keys in ``counters`` counters.
 
-    It emits the surviving ``(key, count)`` pairs and one row with a NULL key
+    Keys are buffered up to ``buffer_keys`` and counted exactly with numpy;
+    each count is merged into the summary, which is cut back to ``counters``
+    keys by subtracting the next-largest count (the Misra-Gries step). It
+    emits the surviving ``(key, count)`` pairs and one row with a NULL key
     whose count is the task's row count. Built as a closure, so it travels to
     Python workers by value.
     """
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
+        keys = np.empty(0, dtype=np.int64)
+        counts = np.empty(0, dtype=np.int64)
+        pending: list[np.ndarray] = []
+        buffered = 0
         rows = 0
+
+        def merge(keys, counts, chunk):
+            new_keys, new_counts = np.unique(chunk, return_counts=True)
+            all_keys = np.concatenate([keys, new_keys])
+            all_counts = np.concatenate([counts, new_counts.astype(np.int64)])
+            keys, index = np.unique(all_keys, return_inverse=True)
+            counts = np.bincount(index, weights=all_counts).astype(np.int64)
+            if len(keys) > counters:
+                cut = np.partition(counts, len(counts) - counters - 1)[len(counts) - counters - 1]
+                keep = counts > cut
+                keys, counts = keys[keep], counts[keep] - cut
+            return keys, counts
+
         for batch in batches:
             rows += len(batch)
-            values = batch[key].dropna()
-            if values.empty:
-                continue
-            summary = summary.add(values.astype("int64").value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        keys = pd.array(list(summary.index) + [None], dtype="Int64")
-        counts = list(summary.astype("int64").values) + [rows]
-        yield pd.DataFrame({key: keys, "count": pd.array(counts, dtype="int64")})
+            values = batch[key].dropna().to_numpy(dtype=np.int64)
+            if len(values):
+                pending.append(values)
+                buffered += len(values)
+            if buffered >= buffer_keys:
+                keys, counts = merge(keys, counts, np.concatenate(pending))
+                pending, buffered = [], 0
+        if pending:
+            keys, counts = merge(keys, counts, np.concatenate(pending))
+        out_keys = pd.array(list(keys.tolist()) + [None], dtype="Int64")
+        out_counts = pd.array(list(counts.tolist()) + [rows], dtype="int64")
+        yield pd.DataFrame({key: out_keys, "count": out_counts})
 
     return summarize
 
