@@ -71,6 +71,21 @@ def misra_gries_summarizer(key: str, counters: int, buffer_keys: int = BUFFER_KE
     return summarize
 
 
+def frequency_summary(df: DataFrame, key: str, counters: int) -> DataFrame:
+    """Merged Misra-Gries summaries of ``key``: ``(key, est_count)`` per surviving key,
+    plus one row with a NULL key whose count is the table's row count.
+
+    ``est_count`` is never above the true count and at most
+    ``rows / (counters + 1)`` below it; a key missing from the summary has at
+    most that many rows.
+    """
+    out_schema = StructType([StructField(key, LongType()), StructField("count", LongType())])
+    partial = df.select(F.col(key).cast("long").alias(key)).mapInPandas(
+        misra_gries_summarizer(key, counters), out_schema
+    )
+    return partial.groupBy(key).agg(F.sum("count").alias("est_count"))
+
+
 def heavy_hitter_shares(
     df: DataFrame,
     key: str,
@@ -81,11 +96,7 @@ def heavy_hitter_shares(
     if max_error_pct >= support_pct:
         raise ValueError("max_error_pct must be below support_pct")
     counters = int(math.ceil(200.0 / max_error_pct))
-    out_schema = StructType([StructField(key, LongType()), StructField("count", LongType())])
-    partial = df.select(F.col(key).cast("long").alias(key)).mapInPandas(
-        misra_gries_summarizer(key, counters), out_schema
-    )
-    merged = partial.groupBy(key).agg(F.sum("count").alias("est_count"))
+    merged = frequency_summary(df, key, counters)
     total = merged.where(F.col(key).isNull()).select(F.sum("est_count")).scalar()
     slack = 1.0 / (counters + 1)
     floor_share = support_pct / 100.0 - slack

@@ -106,3 +106,27 @@ def test_approx_distinct_within_five_percent(spark, sf_small):
     for r in exact.collect():
         assert approx[r.day].rows == r.n
         assert abs(approx[r.day].distinct_customers - r.d) <= 0.05 * r.d
+
+
+@pytest.mark.parametrize("k", [1, 3, 10])
+def test_proven_top_keys_equal_full_count(spark, sf_small, k):
+    purchases = read_table(spark, sf_small, "purchases")
+    assert_same_bag(
+        profile.top_keys_pct(purchases, "customer_id", k, method="auto"),
+        profile.top_keys_pct(purchases, "customer_id", k, method="full"),
+        ordered=True,
+    )
+    assert_same_bag(profile.hottest_key(purchases, "customer_id"), profile.hottest_key(purchases, "customer_id", "full"))
+
+
+def test_top_keys_on_flat_data_keep_ties(spark):
+    # Made-up flat keys with ties and NULLs: no key stands out, so the full count is used.
+    ids = spark.range(0, 30_000, numPartitions=6)
+    df = ids.select(F.when(F.col("id") % 997 == 0, F.lit(None)).otherwise(F.col("id") % 5000).cast("long").alias("k"))
+    assert_same_bag(profile.top_keys(df, "k", 10), profile.top_keys(df, "k", 10, method="full"), ordered=True)
+    skewed = ids.select(
+        F.when(F.col("id") % 4 == 0, F.lit(7)).when(F.col("id") % 997 == 0, F.lit(None)).otherwise(F.col("id") % 5000)
+        .cast("long")
+        .alias("k")
+    )
+    assert_same_bag(profile.top_keys(skewed, "k", 3), profile.top_keys(skewed, "k", 3, method="full"), ordered=True)
