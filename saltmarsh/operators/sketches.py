@@ -123,21 +123,3 @@ def heavy_hitters(
     rows to the shuffle, whatever the data.
     """
     return heavy_hitter_shares(df, key, support_pct, max_error_pct).select(key, "est_count")
-
-
-def approx_quantiles(
-    df: DataFrame,
-    group: list[str],
-    value: str,
-    quantiles: dict[str, float],
-    accuracy: int = 10_000,
-) -> DataFrame:
-    """Per group: a value of rank within ``rows / accuracy`` of each quantile.
-
-    Uses Spark's Greenwald-Khanna based ``percentile_approx``, whose state per
-    group is bounded by ``accuracy``, whatever the group's size.
-    """
-    qs = list(quantiles.values())
-    approx = F.percentile_approx(F.col(value), qs, accuracy)
-    out = df.groupBy(*group).agg(approx.alias("__q"))
-    return out.select(*group, *[F.col("__q")[i].alias(name) for i, name in enumerate(quantiles)])

@@ -158,6 +158,8 @@ def test_watermark_audit_counts_dropped_rows(spark, folder):
     audit = late_audit.late_row_audit(spark, query)
     assert audit.agg(F.sum("rows_dropped")).first()[0] == 1
     assert audit.agg(F.sum("input_rows")).first()[0] == 3
+    final = [tuple(r) for r in late_audit.read_watermarked_sales(spark, f"{folder}/final").collect()]
+    assert final == [(dt.date(2024, 1, 10), "VIP", "low", 1, 5.0)]
 
 
 def test_compact_files_with_two_partition_columns(spark, sf_tiny, folder):
