@@ -134,6 +134,15 @@ def replicate_hot_keys(
     return dim.withColumn(salt_col, F.explode(F.sequence(F.lit(0), top)))
 
 
+def replicate_by_key(dim: DataFrame, key: str, salts: dict, salt_col: str = "salt") -> DataFrame:
+    """One row per salt ``0..salts[key]-1`` for listed keys; one row with salt 0 otherwise."""
+    if not salts:
+        return dim.withColumn(salt_col, F.lit(0))
+    counts = F.create_map(*[F.lit(x) for pair in salts.items() for x in pair])
+    last = F.coalesce(F.element_at(counts, F.col(key)) - 1, F.lit(0)).cast("int")
+    return dim.withColumn(salt_col, F.explode(F.sequence(F.lit(0), last)))
+
+
 def salts_per_key(
     fact: DataFrame,
     key: str,
@@ -166,9 +175,9 @@ def join_salted(
 
     Only hot keys are replicated on the dimension side, so other rows are
     never multiplied. With ``hot_keys=None`` they are found from the data
-    (``hot_key_candidates``). ``n`` salts are used per hot key; ``n="auto"``
-    sizes each key's salt count from its share (``salts_per_key``). The salt is
-    a typed integer column compared with ``=``, so a NULL key still matches
+    (``find_hot_keys``). ``n`` salts are used per hot key; ``n="auto"`` sizes
+    each key's salt count from its share (``salts_per_key``). The salt is a
+    typed integer column compared with ``=``, so a NULL key still matches
     nothing.
     """
     if n == "auto":
@@ -176,15 +185,12 @@ def join_salted(
         if hot_keys is not None:
             salts = {k: v for k, v in salts.items() if k in set(hot_keys)}
         salted_fact = fact.withColumn(SALT, salt_by_key(key, salts, list(fact.columns)))
-        top = F.element_at(F.create_map(*[F.lit(x) for kv in salts.items() for x in kv]), F.col(key)) if salts else None
-        last = F.coalesce(top - 1, F.lit(0)) if top is not None else F.lit(0)
-        salted_dim = dim.withColumn(SALT, F.explode(F.sequence(F.lit(0), last.cast("int"))))
-        joined = salted_fact.join(salted_dim.hint("shuffle_hash"), [key, SALT], "left")
-        return joined.select(*_enriched_order(fact, dim, key))
-    if hot_keys is None:
-        hot_keys = find_hot_keys(fact, key, threshold_pct)
-    salted_fact = salt_hot_keys(fact, key, hot_keys, n, SALT)
-    salted_dim = replicate_hot_keys(dim, key, hot_keys, n, SALT)
+        salted_dim = replicate_by_key(dim, key, salts, SALT)
+    else:
+        if hot_keys is None:
+            hot_keys = find_hot_keys(fact, key, threshold_pct)
+        salted_fact = salt_hot_keys(fact, key, hot_keys, n, SALT)
+        salted_dim = replicate_hot_keys(dim, key, hot_keys, n, SALT)
     joined = salted_fact.join(salted_dim.hint("shuffle_hash"), [key, SALT], "left")
     return joined.select(*_enriched_order(fact, dim, key))
 
@@ -200,8 +206,9 @@ def join_broadcast(
 ) -> DataFrame:
     """Broadcast the projected dimension when its size bound fits ``max_bytes``.
 
-    Otherwise the join falls back to ``join_salted`` (or ``join_adaptive``
-    with ``fallback="adaptive"``), which returns the same rows. Pass
+    Otherwise the join falls back to ``join_salted`` with per-key salt counts
+    (or ``join_adaptive`` with ``fallback="adaptive"``), which returns the
+    same rows. Pass
     ``known_bound`` when the projected dimension was already measured.
     """
     keep = [c for c in (cols if cols is not None else dim.columns) if c != key]
@@ -213,7 +220,7 @@ def join_broadcast(
     log.warning("dimension bound %d bytes exceeds %d; using a %s join", bound, max_bytes, fallback)
     if fallback == "adaptive":
         return join_adaptive(fact, small, key)
-    return join_salted(fact, small, key)
+    return join_salted(fact, small, key, n="auto")
 
 
 def join_adaptive(
