@@ -248,21 +248,31 @@ def join_adaptive(
     return joined.select(*_enriched_order(fact, dim, key))
 
 
-def unmatched_keys(fact: DataFrame, dim: DataFrame, key: str, amount: str = "amount") -> DataFrame:
+def unmatched_keys(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    amount: str = "amount",
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+) -> DataFrame:
     """Fact keys with no dimension row: ``key``, ``rows``, ``revenue``.
 
-    The fact is first reduced to one row per key (the partial aggregation also
-    absorbs hot keys), then anti-joined to the dimension's keys. NULL is an
-    unmatched key because it matches nothing.
+    NULL is an unmatched key because it matches nothing. When the distinct
+    dimension keys have a proven small bound they are broadcast and the fact
+    is filtered with an anti-join before anything is shuffled, so only the
+    unmatched rows are aggregated. Otherwise the fact is first reduced to one
+    row per key (the partial aggregation also absorbs hot keys) and then
+    anti-joined to the dimension's keys.
     """
-    per_key = fact.groupBy(key).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(F.col(amount)).alias("revenue")
-    )
     dim_keys = dim.select(key).where(F.col(key).isNotNull()).distinct()
+    totals = [F.count(F.lit(1)).alias("rows"), F.sum(F.col(amount)).alias("revenue")]
+    if broadcast_size_bound(dim.select(key)) <= max_broadcast_bytes:
+        orphans = fact.join(F.broadcast(dim_keys), key, "left_anti")
+        return orphans.groupBy(key).agg(*totals).select(key, "rows", "revenue")
+    per_key = fact.groupBy(key).agg(*totals)
     return per_key.join(dim_keys, key, "left_anti").select(key, "rows", "revenue")
 
 
-
 # Purchases enriched with their customers' columns; every join strategy returns these rows.
 ENRICHED_PURCHASES_SQL = """
 SELECT p.id, p.customer_id, p.amount, p.event_ts, p.day, c.segment, c.signup_date

@@ -130,3 +130,12 @@ def test_top_keys_on_flat_data_keep_ties(spark):
         .alias("k")
     )
     assert_same_bag(profile.top_keys(skewed, "k", 3), profile.top_keys(skewed, "k", 3, method="full"), ordered=True)
+
+
+def test_unmatched_keys_both_plans(spark, sf_small):
+    purchases = read_table(spark, sf_small, "purchases")
+    customers = read_table(spark, sf_small, "customers")
+    assert_same_bag(
+        joins.unmatched_keys(purchases, customers, "customer_id"),
+        joins.unmatched_keys(purchases, customers, "customer_id", max_broadcast_bytes=0),
+    )
