@@ -149,18 +149,23 @@ def salts_per_key(
     threshold_pct: float = DEFAULT_HOT_THRESHOLD_PCT,
     tasks: int | None = None,
     max_salts: int = 1024,
+    slices_per_task: float = 2.0,
 ) -> dict:
-    """Hot keys with a salt count each, sized so every slice is about one task's share.
-
-    A key holding a fraction f of the rows gets ``ceil(f * tasks)`` salts
-    (``tasks`` defaults to ``spark.sql.shuffle.partitions``), capped at
-    ``max_salts``; shares come from the heavy-hitter pass (``find_hot_keys``).
-    The result has at most about ``100 / threshold_pct`` entries.
+    """Hot keys with a salt count each, sized so every slice is a fraction of one task.
+
+    A key holding a fraction f of the rows gets ``ceil(slices_per_task * f *
+    tasks)`` salts (``tasks`` defaults to ``spark.sql.shuffle.partitions``),
+    capped at ``max_salts``. Slices land on tasks by hash, so two of them can
+    meet in one task; half-task slices keep such a task near an average one.
+    Shares come from the heavy-hitter pass (``find_hot_keys``); the result has
+    at most about ``100 / threshold_pct`` entries.
     """
     if tasks is None:
         tasks = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = _hot_key_estimates(fact, key, threshold_pct)
-    return {r[key]: max(1, min(max_salts, math.ceil(r["pct"] / 100.0 * tasks))) for r in rows}
+    return {
+        r[key]: max(1, min(max_salts, math.ceil(slices_per_task * r["pct"] / 100.0 * tasks))) for r in rows
+    }
 
 
 def join_salted(

@@ -1,0 +1,69 @@
+"""Skew made visible: fact rows per shuffle partition under each join strategy.
+
+A shuffle join sends each row to partition ``pmod(murmur3(join keys), N)``
+(Spark's hash partitioning, seed 42, ``N = spark.sql.shuffle.partitions``).
+This module computes that partition for every fact row under the plain key
+and under the salted keys, and counts rows per partition, without running
+the joins. A hot key shows up as one partition far above the median; salting
+should bring the largest partition down. Adaptive execution works on the
+plain partitioning at run time and splits partitions above both its byte
+threshold and its factor times the median, so it has no static row here.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from saltmarsh.functions.keys import salt_by_key, salt_for_row
+from saltmarsh.operators import joins
+
+
+def partition_sizes(fact: DataFrame, keys: list[Column], partitions: int, strategy: str) -> DataFrame:
+    """One row: ``strategy``, non-empty ``tasks``, ``rows``, ``max_rows``, ``median_rows``,
+    ``max_over_median`` for the hash partitioning of ``keys`` into ``partitions``."""
+    task = F.pmod(F.hash(*keys), F.lit(partitions))
+    per_task = fact.select(task.alias("task")).groupBy("task").agg(F.count(F.lit(1)).alias("n"))
+    return per_task.agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.sum("n").alias("rows"),
+        F.max("n").alias("max_rows"),
+        F.percentile(F.col("n"), 0.5).alias("median_rows"),
+    ).select(
+        F.lit(strategy).alias("strategy"),
+        "tasks",
+        "rows",
+        "max_rows",
+        "median_rows",
+        F.try_divide(F.col("max_rows").cast("double"), F.col("median_rows")).alias("max_over_median"),
+    )
+
+
+def join_skew_report(
+    fact: DataFrame,
+    key: str,
+    n_salts: int = joins.DEFAULT_SALTS,
+    partitions: int | None = None,
+    threshold_pct: float = joins.DEFAULT_HOT_THRESHOLD_PCT,
+) -> DataFrame:
+    """Rows per shuffle partition of the fact for the plain, fixed-salt and per-key-salt joins.
+
+    Hot keys and their salt counts come from one bounded heavy-hitter pass;
+    each strategy then costs one aggregate over the key column. The report
+    has one row per strategy.
+    """
+    if partitions is None:
+        partitions = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = joins.salts_per_key(fact, key, threshold_pct, tasks=partitions)
+    columns = list(fact.columns)
+    fixed = salt_for_row(key, list(salts), n_salts, columns)
+    per_key = salt_by_key(key, salts, columns)
+    rows = [
+        partition_sizes(fact, [F.col(key)], partitions, "plain_shuffle"),
+        partition_sizes(fact, [F.col(key), fixed], partitions, f"salted_{n_salts}"),
+        partition_sizes(fact, [F.col(key), per_key], partitions, "salted_auto"),
+    ]
+    report = rows[0]
+    for row in rows[1:]:
+        report = report.unionByName(row)
+    return report

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saltmarsh.operators import joins, layout, lineage, profile, quality, reliability, runs, sales, sketches
+from saltmarsh.operators import joins, layout, lineage, profile, quality, reliability, runs, sales, sketches, skew
 from saltmarsh.plans import daily, datasets, reports
 from saltmarsh.session import scratch_path
 from saltmarsh.sources import schemas
@@ -475,3 +475,8 @@ def slow_runs(spark: SparkSession, root: str) -> DataFrame:
 def cost_rate_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per job, logged costs priced at a rate other than 2.50 EUR per hour."""
     return runs.cost_rate_audit(_runs(spark, root))
+
+
+def join_skew_report(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase rows per shuffle partition of the customer join under each strategy."""
+    return skew.join_skew_report(_purchases(spark, root), "customer_id", SALTS)

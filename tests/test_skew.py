@@ -80,7 +80,7 @@ def test_preaggregation_removes_the_hot_key_before_the_join(spark, capsys):
 def test_auto_salts_follow_each_keys_share(spark):
     fact, dim = skewed(spark)
     salts = joins.salts_per_key(fact, "customer_id", 1.0, tasks=64)
-    assert salts[0] == 22 and all(v <= 2 for k, v in salts.items() if k != 0)
+    assert salts[0] == 43 and all(v <= 2 for k, v in salts.items() if k != 0)
     expected = joins.join_left(fact, dim, "customer_id")
     got = joins.join_salted(fact, dim, "customer_id", n="auto")
     from tests.helpers import assert_same_bag
@@ -96,3 +96,25 @@ def test_auto_salts_follow_each_keys_share(spark):
         for k, v in saved.items():
             spark.conf.set(k, v)
     assert auto_max < fixed_max and auto_max < 20_000 / 4
+
+
+def test_skew_report_matches_real_partitions(spark, sf_small):
+    from saltmarsh.operators import skew
+    from saltmarsh.sources.lake import read_table
+
+    purchases = read_table(spark, sf_small, "purchases")
+    report = {r.strategy: r for r in skew.join_skew_report(purchases, "customer_id", 16, partitions=32).collect()}
+    total = purchases.count()
+    assert all(r.rows == total for r in report.values())
+    assert report["salted_16"].max_rows < report["plain_shuffle"].max_rows
+    assert report["salted_auto"].max_rows < report["plain_shuffle"].max_rows
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        shuffled = purchases.repartition("customer_id")
+        real = max(r["count"] for r in shuffled.groupBy(F.spark_partition_id()).count().collect())
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert real == report["plain_shuffle"].max_rows
