@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saltmarsh.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, broadcast_size_bound
+
 
 def quality_snapshot(df: DataFrame, id_col: str = "customer_id") -> DataFrame:
     """One row: ``row_count``, ``<column>_nulls`` for every column (NaN is not NULL)
@@ -34,13 +36,20 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def quality_by_day(purchases: DataFrame, customers: DataFrame, part: str = "day", key: str = "customer_id") -> DataFrame:
+def quality_by_day(
+    purchases: DataFrame,
+    customers: DataFrame,
+    part: str = "day",
+    key: str = "customer_id",
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+) -> DataFrame:
     """Per partition: rows, NULLs, unmatched keys, negative amounts, repeated rows
     and distinct keys.
 
     Two reductions feed it. Rows are first counted per ``(part, key)`` - the
-    partial aggregation collapses a hot key before the shuffle - and that small
-    table is joined to the dimension's distinct keys for ``unmatched``. Repeats
+    partial aggregation collapses a hot key before the shuffle - and that
+    table is joined to the dimension's distinct keys for ``unmatched``
+    (broadcast when their size bound allows). Repeats
     come from counting identical full rows, hashed on every column, so no key
     dominates a task.
     """
@@ -51,6 +60,8 @@ def quality_by_day(purchases: DataFrame, customers: DataFrame, part: str = "day"
         F.count_if(F.col("amount") < 0).alias("negative_amounts"),
     )
     known = customers.select(key).where(F.col(key).isNotNull()).distinct().withColumn("__known", F.lit(True))
+    if broadcast_size_bound(customers.select(key)) <= max_broadcast_bytes:
+        known = F.broadcast(known)
     flagged = per_key.join(known, key, "left")
     per_day = flagged.groupBy(part).agg(
         F.sum("rows").alias("rows"),

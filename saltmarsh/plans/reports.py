@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saltmarsh.functions.numbers import percent_half_up
 from saltmarsh.operators import layout, profile, quality, runs
 from saltmarsh.sources import schemas
 from saltmarsh.sources.lake import scan_parquet, try_scan_parquet
@@ -25,13 +26,18 @@ def hot_key_report(df: DataFrame, out_dir: str, key: str = "customer_id", k: int
     The top-k table is computed once and reused for the saved copy, the log
     line and the returned rows, so ties cannot come out differently.
     """
-    top = profile.top_keys_pct(df, key, k)
+    counts, total = profile.top_key_counts(df, key, k)
+    top = (
+        counts.orderBy(F.col("count").desc(), F.col(key).asc_nulls_last())
+        .limit(k)
+        .select(key, "count", percent_half_up(F.col("count"), total).alias("pct"), total.alias("__total"))
+    )
     rows = top.collect()
-    result = df.sparkSession.createDataFrame(rows, top.schema) if rows else top.limit(0)
+    schema = top.drop("__total").schema
+    result = df.sparkSession.createDataFrame([r[:3] for r in rows], schema)
     write_csv(result, f"{out_dir}/top_keys")
-    total = df.count()
     if rows:
-        log.info("hottest %s=%s holds %s%% of %d rows", key, rows[0][key], rows[0]["pct"], total)
+        log.info("hottest %s=%s holds %s%% of %d rows", key, rows[0][key], rows[0]["pct"], rows[0]["__total"])
     return result
 
 
