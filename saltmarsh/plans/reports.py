@@ -21,10 +21,11 @@ log = logging.getLogger(__name__)
 
 
 def hot_key_report(df: DataFrame, out_dir: str, key: str = "customer_id", k: int = 10) -> DataFrame:
-    """Top ``k`` keys with their share, saved as headed CSV; logs the hottest key.
+    """Top ``k`` keys with their share, saved as headed CSV, plus a one-row CSV
+    naming the hottest key with its share and the table total.
 
-    The top-k table is computed once and reused for the saved copy, the log
-    line and the returned rows, so ties cannot come out differently.
+    The top-k table is computed once and reused for both files, the log line
+    and the returned rows, so ties cannot come out differently.
     """
     counts, total = profile.top_key_counts(df, key, k)
     top = (
@@ -37,6 +38,8 @@ def hot_key_report(df: DataFrame, out_dir: str, key: str = "customer_id", k: int
     result = df.sparkSession.createDataFrame([r[:3] for r in rows], schema)
     write_csv(result, f"{out_dir}/top_keys")
     if rows:
+        hottest = top.withColumnRenamed("__total", "total").schema
+        write_csv(df.sparkSession.createDataFrame([rows[0]], hottest), f"{out_dir}/hottest_key")
         log.info("hottest %s=%s holds %s%% of %d rows", key, rows[0][key], rows[0]["pct"], rows[0]["__total"])
     return result
 
