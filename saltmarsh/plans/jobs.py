@@ -115,8 +115,9 @@ def fact_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_preview(spark: SparkSession, root: str) -> DataFrame:
-    """First five customers in key order."""
-    return reports.customer_preview(_customers(spark, root), 5)
+    """First five customers in key order, saved with the dimension's schema."""
+    work = scratch_path(spark, "customer_preview")
+    return reports.customer_preview(_customers(spark, root), 5, f"{work}/diagnostics")
 
 
 def purchases_in_range(spark: SparkSession, root: str) -> DataFrame:

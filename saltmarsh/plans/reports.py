@@ -69,10 +69,21 @@ def quality_snapshot(df: DataFrame, log_path: str, id_col: str = "customer_id")
     return snap
 
 
-def customer_preview(df: DataFrame, n: int = 5) -> DataFrame:
-    """First ``n`` customers in key order; the schema is logged beside the rows."""
+def customer_preview(df: DataFrame, n: int = 5, out_dir: str | None = None) -> DataFrame:
+    """First ``n`` customers in key order, with the table's schema reported beside them.
+
+    With ``out_dir`` the rows are saved as headed CSV and the schema as a
+    small table of ``column``, ``type`` and ``nullable``; the schema is also
+    logged.
+    """
+    rows = profile.preview(df, n, ["customer_id", "segment", "signup_date"])
     log.info("customers schema: %s", df.schema.simpleString())
-    return profile.preview(df, n, ["customer_id", "segment", "signup_date"])
+    if out_dir is not None:
+        fields = [(f.name, f.dataType.simpleString(), f.nullable) for f in df.schema.fields]
+        schema = df.sparkSession.createDataFrame(fields, "column string, type string, nullable boolean")
+        write_csv(schema, f"{out_dir}/schema")
+        write_csv(rows, f"{out_dir}/rows")
+    return rows
 
 
 def ingest_run_log(spark: SparkSession, raw: DataFrame, typed_path: str, quarantine_path: str) -> DataFrame:
