@@ -139,3 +139,17 @@ def test_unmatched_keys_both_plans(spark, sf_small):
         joins.unmatched_keys(purchases, customers, "customer_id"),
         joins.unmatched_keys(purchases, customers, "customer_id", max_broadcast_bytes=0),
     )
+
+
+def test_salt_query_on_purchases(spark, sf_small):
+    from saltmarsh.plans import jobs
+
+    out = jobs.salt_hot_keys(spark, sf_small)
+    purchases = read_table(spark, sf_small, "purchases")
+    assert out.count() == purchases.count()
+    hot = out.where(F.col("customer_id") == 0)
+    assert sorted(r.salt for r in hot.select("salt").distinct().collect()) == list(range(16))
+    cold = out.where((F.col("customer_id") != 0) | F.col("customer_id").isNull())
+    assert cold.where(F.col("salt") != 0).count() == 0
+    assert_same_bag(out.drop("salt"), purchases)
+    assert_same_bag(out, jobs.salt_hot_keys(spark, sf_small))
