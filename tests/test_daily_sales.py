@@ -100,3 +100,11 @@ def test_auto_without_broadcast_uses_salts_and_matches_sql(spark, sf_small, caps
     assert_matches_sql(out, sales.DAILY_SALES_SQL, sf_small)
     out.explain()
     assert "__salt" in capsys.readouterr().out
+
+
+def test_counts_add_up_to_the_fact_with_unique_customers(spark, sf_small):
+    purchases = read_table(spark, sf_small, "purchases")
+    customers = read_table(spark, sf_small, "customers").dropDuplicates(["customer_id"])
+    for strategy in ("broadcast", "salted", "preaggregate"):
+        out = sales.daily_sales(purchases, customers, strategy=strategy)
+        assert out.agg(F.sum("tx_count")).first()[0] == purchases.count()

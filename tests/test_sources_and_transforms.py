@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 import shutil
 import tempfile
 
@@ -54,7 +55,9 @@ def test_file_inventory_lists_parquet_without_reading(spark, sf_small, folder):
     inv = scan_file_inventory(spark, f"{folder}/p")
     assert inv.count() == 14
     assert inv.where(~F.col("path").endswith(".parquet")).count() == 0
-    assert inv.agg(F.min("length")).first()[0] > 0
+    for row in inv.collect():
+        local = row.path.replace("file://", "").replace("file:", "")
+        assert row.length == os.stat(local).st_size
 
 
 def test_run_log_round_trip(spark, folder):
