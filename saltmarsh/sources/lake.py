@@ -96,11 +96,12 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     schema = schemas.BY_NAME.get(name)
     root = root.rstrip("/")
     folder = f"{root}/{name}"
-    try:
-        scan_parquet(spark, folder, schema)
+    if try_scan_parquet(spark, folder, schema) is not None:
         source = folder
-    except AnalysisException:
+    elif try_scan_parquet(spark, f"{root}/{name}.parquet", schema) is not None:
         source = f"{root}/[{name[0]}]{name[1:]}.parquet"
+    else:
+        raise FileNotFoundError(f"no table {name!r} under {root}")
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

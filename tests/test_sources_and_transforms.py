@@ -102,3 +102,10 @@ def test_preview_orders_and_limits(spark):
     df = spark.createDataFrame([(2, "b"), (None, "a"), (1, None), (1, "a")], "k long, s string")
     got = [tuple(r) for r in profile.preview(df, 3, ["k", "s"]).collect()]
     assert got == [(1, "a"), (1, None), (2, "b")]
+
+
+def test_missing_tables_fail_clearly(spark, folder):
+    with pytest.raises(FileNotFoundError):
+        lake.read_table(spark, folder, "purchases")
+    with pytest.raises(FileNotFoundError):
+        lake.stream_table(spark, folder, "purchases")
