@@ -210,3 +210,19 @@ def test_stream_daily_sales_with_a_partitioned_dimension(spark, sf_tiny, folder)
     )
     run_until_caught_up(query)
     assert_same_bag(spark.read.parquet(out).select(*sales.SALES_COLUMNS), sales.daily_sales(purchases, customers))
+
+
+def test_stream_jobs_leave_no_query_running(spark, sf_tiny):
+    from saltmarsh.plans import jobs
+
+    for job in (jobs.stream_ingest_purchases, jobs.stream_run_monitor):
+        job(spark, sf_tiny).count()
+    assert spark.streams.active == []
+
+
+def test_scratch_space_sits_under_the_checkpoint_folder(spark):
+    from saltmarsh.session import checkpoint_root, scratch_path
+
+    root = checkpoint_root(spark)
+    first, second = scratch_path(spark, "job"), scratch_path(spark, "job")
+    assert first.startswith(root + "/") and second.startswith(root + "/") and first != second
