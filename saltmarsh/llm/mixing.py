@@ -137,3 +137,16 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     return mix_sources(docs).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
     )
+
+
+def mixed(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as the mix takes it, with all its columns.
+
+    ``key`` tells the rows apart; documents that are not taken are left out.
+    """
+    taken = mix_sources(docs.select(key, "source", word_count(text).alias("size")), key).where("copies > 0")
+    taken = stored(taken.select(F.col(key).alias("__id"), F.col("copies").cast("int").alias("__copies")), "taken")
+    if broadcast_size_bound(taken) <= DEFAULT_MAX_BROADCAST_BYTES // 4:
+        taken = F.broadcast(taken)
+    rows = docs.join(taken, F.col(key).eqNullSafe(F.col("__id")))
+    return rows.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*docs.columns)
