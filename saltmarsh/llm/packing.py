@@ -28,7 +28,9 @@ CAPACITY = 2048
 LONG = (2, 3, 4)
 GROUPS = 40
 # Words whose ids a worker remembers; then it starts afresh. The ids do not depend on it.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
+# Documents whose ids a worker holds at once.
+SLICE = 500
 
 
 class WordIds(dict):
@@ -68,13 +70,13 @@ def token_pieces(
 
         words = WordIds(Tokenizer.from_str(spec.value))
         end, step = b"\0\0\0\0", 4 * capacity
-        for batch in batches:
+        for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
             keys, out = batch.column(0), []
             for row, body in enumerate(batch.column(1)):
                 parts = (body.as_py() or "").replace("\n", " ").split(" ")
                 ids = b"".join([words[w] for w in parts]) + end
                 out += [(row, i, at // 4, ids[at : at + step]) for i, at in enumerate(range(0, len(ids), step))]
-            rows, piece, start, ids = zip(*out) if out else ((), (), (), ())
+            rows, piece, start, ids = zip(*out)
             yield pa.RecordBatch.from_arrays(
                 [
                     keys.take(pa.array(rows, pa.int64())),
