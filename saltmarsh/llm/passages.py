@@ -73,7 +73,8 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, seed: int = SEED) -
         boundary_windows(repeats.with_places(docs, repeats.by_document(open_blocks, ["first", "last"]), "inner"), window),
         "windows",
     )
-    again = checked.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("part")
+    # Stored, so that Spark can split a window that is very common over several tasks of the join.
+    again = stored(checked.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("part"), "again")
     found = checked.join(again, "part").select("id", "sum", "first", F.col("first").alias("last"))
     return repeats.by_document(copied.unionAll(found), ["first", "last"])
 

@@ -86,7 +86,8 @@ def settle(rows: DataFrame, name: str, *extra: str) -> tuple[DataFrame, DataFram
         .where("n > 1")
         .select("part", (F.col("low") != F.col("high")).alias("mixed"))
     )
-    met = stored(rows.join(shared, "part"), name)
+    # Stored, so that Spark can split a part that is very common over several tasks of the join.
+    met = stored(rows.join(stored(shared, name + "-parts"), "part"), name)
     mixed = met.where("mixed")
     place = ["id", "sum", "first", "last"]
     firsts = [F.first(c).alias(c) for c in [*place, "held", *extra]]
