@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from saltmarsh.functions.keys import salt_by_key, salt_for_row
+from saltmarsh.operators.sketches import heavy_hitters
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +79,7 @@ def hot_key_candidates(
     ``100 / threshold_pct`` keys can qualify, which bounds the result.
     """
     counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
-    total = counts.select(F.sum("count")).scalar()
+    total = fact.agg(F.count(F.lit(1))).scalar()
     return (
         counts.where(F.col(key).isNotNull())
         .where(F.col("count").cast("double") * F.lit(100.0) >= F.lit(float(threshold_pct)) * total)
@@ -86,24 +87,14 @@ def hot_key_candidates(
     )
 
 
-def _hot_key_estimates(fact: DataFrame, key: str, threshold_pct: float) -> list:
-    from saltmarsh.operators.sketches import heavy_hitter_shares
+def find_hot_keys(fact: DataFrame, key: str, threshold_pct: float = DEFAULT_HOT_THRESHOLD_PCT) -> dict:
+    """Keys holding about ``threshold_pct`` percent of the rows or more, with their estimated percentage.
 
-    if threshold_pct <= 0:
-        raise ValueError("threshold_pct must be positive so the key list stays bounded")
-    return heavy_hitter_shares(fact, key, threshold_pct, threshold_pct / 10.0).collect()
-
-
-def find_hot_keys(fact: DataFrame, key: str, threshold_pct: float = DEFAULT_HOT_THRESHOLD_PCT) -> list:
-    """Keys holding about ``threshold_pct`` percent of the rows or more, as a Python list.
-
-    Found with the bounded-memory heavy-hitter pass: every key at or above the
-    threshold is included, plus possibly keys just below it. Each task ships
-    a fixed-size summary to the shuffle instead of one row per distinct key,
-    and the list has at most about ``100 / threshold_pct`` entries. Any hot-key
-    set gives the same join rows, so the approximation only shapes the work.
+    Every key at or above the threshold is included, plus possibly keys just
+    below it, so there are at most about ``100 / threshold_pct``. Any hot-key
+    set gives the same join rows; the estimates only shape the work.
     """
-    return [r[key] for r in _hot_key_estimates(fact, key, threshold_pct)]
+    return {r[key]: r["pct"] for r in heavy_hitters(fact, key, threshold_pct).collect()}
 
 
 def salt_hot_keys(
@@ -148,24 +139,19 @@ def salts_per_key(
     key: str,
     threshold_pct: float = DEFAULT_HOT_THRESHOLD_PCT,
     tasks: int | None = None,
-    max_salts: int = 1024,
     slices_per_task: float = 2.0,
 ) -> dict:
     """Hot keys with a salt count each, sized so every slice is a fraction of one task.
 
     A key holding a fraction f of the rows gets ``ceil(slices_per_task * f *
-    tasks)`` salts (``tasks`` defaults to ``spark.sql.shuffle.partitions``),
-    capped at ``max_salts``. Slices land on tasks by hash, so two of them can
-    meet in one task; half-task slices keep such a task near an average one.
-    Shares come from the heavy-hitter pass (``find_hot_keys``); the result has
-    at most about ``100 / threshold_pct`` entries.
+    tasks)`` salts (``tasks`` defaults to ``spark.sql.shuffle.partitions``).
+    Slices land on tasks by hash, so two of them can meet in one task;
+    half-task slices keep such a task near an average one.
     """
     if tasks is None:
         tasks = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = _hot_key_estimates(fact, key, threshold_pct)
-    return {
-        r[key]: max(1, min(max_salts, math.ceil(slices_per_task * r["pct"] / 100.0 * tasks))) for r in rows
-    }
+    shares = find_hot_keys(fact, key, threshold_pct)
+    return {k: max(1, math.ceil(slices_per_task * pct / 100.0 * tasks)) for k, pct in shares.items()}
 
 
 def join_salted(
@@ -181,9 +167,8 @@ def join_salted(
     Only hot keys are replicated on the dimension side, so other rows are
     never multiplied. With ``hot_keys=None`` they are found from the data
     (``find_hot_keys``). ``n`` salts are used per hot key; ``n="auto"`` sizes
-    each key's salt count from its share (``salts_per_key``). The salt is a
-    typed integer column compared with ``=``, so a NULL key still matches
-    nothing.
+    each key's salt count from its share (``salts_per_key``). NULL keys match
+    nothing, so they are spread over all tasks by a hash of their row.
     """
     if n == "auto":
         salts = salts_per_key(fact, key, threshold_pct)
@@ -196,7 +181,11 @@ def join_salted(
             hot_keys = find_hot_keys(fact, key, threshold_pct)
         salted_fact = salt_hot_keys(fact, key, hot_keys, n, SALT)
         salted_dim = replicate_hot_keys(dim, key, hot_keys, n, SALT)
-    joined = salted_fact.join(salted_dim.hint("shuffle_hash"), [key, SALT], "left")
+    spread = F.hash(*fact.columns)
+    salted_fact = salted_fact.withColumn(SALT, F.when(F.col(key).isNull(), spread).otherwise(F.col(SALT)))
+    # Adds 0. Without hot keys the dimension's salt is a constant, and Spark would leave it out of the shuffle.
+    salted_dim = salted_dim.withColumn(SALT, F.col(SALT) + F.pmod(F.hash(key), F.lit(1)))
+    joined = salted_fact.join(salted_dim, [key, SALT], "left")
     return joined.select(*_enriched_order(fact, dim, key))
 
 
@@ -228,27 +217,17 @@ def join_broadcast(
     return join_salted(fact, small, key, n="auto")
 
 
-def join_adaptive(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    skewed_partition_bytes: str | None = None,
-    skewed_partition_factor: float | None = None,
-) -> DataFrame:
-    """Sort-merge join with adaptive skew handling switched on for the session.
+def join_adaptive(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Sort-merge join whose oversized partitions Spark splits while it runs.
 
-    Adaptive execution measures the shuffled partitions and splits any that is
-    both ``skewed_partition_factor`` times the median and above
-    ``skewed_partition_bytes`` (Spark's defaults when not given); the split
-    fact slices each meet the matching dimension partition.
+    Adaptive execution measures the shuffled partitions and splits those far
+    above the median (``spark.sql.adaptive.skewJoin.*`` says how far); each
+    slice of the fact meets the matching dimension partition. Raises an error
+    when the session has this switched off.
     """
-    spark = fact.sparkSession
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    if skewed_partition_bytes is not None:
-        spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", skewed_partition_bytes)
-    if skewed_partition_factor is not None:
-        spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", str(skewed_partition_factor))
+    for setting in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"):
+        if fact.sparkSession.conf.get(setting).lower() != "true":
+            raise ValueError(f"an adaptive join needs {setting}")
     joined = fact.join(dim.hint("merge"), key, "left")
     return joined.select(*_enriched_order(fact, dim, key))
 

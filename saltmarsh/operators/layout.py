@@ -9,7 +9,7 @@ files under a dataset root; the day partition is the value of the first
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saltmarsh.functions.text import human_bytes, partition_value
@@ -78,42 +78,23 @@ def small_file_report(files: DataFrame, part: str = "day", min_bytes: int = SMAL
 
 
 def compaction_plan(
-    files: DataFrame,
-    part: str = "day",
-    target_bytes: int = TARGET_FILE_BYTES,
-    small_bytes: int = SMALL_FILE_BYTES,
-    max_files_per_group: int = 100_000,
+    files: DataFrame, part: str = "day", target_bytes: int = TARGET_FILE_BYTES, small_bytes: int = SMALL_FILE_BYTES
 ) -> DataFrame:
     """Group each partition's small data files into rewrite batches of about ``target_bytes``.
 
-    Files below ``small_bytes`` are candidates. Within a partition they are
-    spread over ``ceil(files / max_files_per_group)`` hash groups so no single
-    task orders an unbounded list, then packed in path order: a file starts a
-    new batch when the running size would pass the target. One row per file:
-    ``part``, ``batch`` (``<group>-<n>``), ``path``, ``length``, and the batch's
-    ``batch_files`` and ``batch_bytes``.
+    Files below ``small_bytes`` are candidates. A partition whose candidates
+    hold B bytes gets ``ceil(B / target_bytes)`` batches, and a file's path
+    decides which one it joins. One row per file: ``part``, ``batch`` (a number
+    from 0), ``path``, ``length``, and the batch's ``batch_files`` and
+    ``batch_bytes``.
     """
     small = files.where(F.col(part).isNotNull() & (F.col("length") < F.lit(small_bytes)))
-    groups = small.groupBy(part).agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(max_files_per_group))).alias("__groups")
-    )
-    spread = small.join(groups, part).withColumn(
-        "__group", F.pmod(F.xxhash64("path"), F.col("__groups").cast("long"))
-    )
-    ordered = Window.partitionBy(part, "__group").orderBy("path")
-    packed = spread.withColumn(
-        "__before", F.coalesce(F.sum("length").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).withColumn("__n", F.floor(F.col("__before") / F.lit(target_bytes)))
-    batch = F.concat_ws("-", F.col("__group").cast("string"), F.col("__n").cast("string"))
-    per_batch = Window.partitionBy(part, "__group", "__n")
-    return packed.select(
-        part,
-        batch.alias("batch"),
-        "path",
-        "length",
-        F.count(F.lit(1)).over(per_batch).alias("batch_files"),
-        F.sum("length").over(per_batch).alias("batch_bytes"),
+    batches = small.groupBy(part).agg(F.greatest(F.lit(1), F.ceil(F.sum("length") / F.lit(target_bytes))).alias("__batches"))
+    spread = small.join(batches, part).withColumn("batch", F.pmod(F.xxhash64("path"), F.col("__batches").cast("long")))
+    sizes = spread.groupBy(part, "batch").agg(
+        F.count(F.lit(1)).alias("batch_files"), F.sum("length").alias("batch_bytes")
     )
+    return spread.join(sizes, [part, "batch"]).select(part, "batch", "path", "length", "batch_files", "batch_bytes")
 
 
 # Data files of the raw purchases folder and their per-day summaries, in SQL.

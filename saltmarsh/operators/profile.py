@@ -2,16 +2,13 @@
 
 Frequencies are computed with a grouped count whose partial aggregation runs
 before the shuffle, so a hot key costs one row per map task, not one row per
-occurrence. Top-k reports first try to prove their answer from a bounded
-frequency summary and count only the candidate keys exactly (see
-``top_key_counts``). Shares divide by a table total computed once.
+occurrence. Shares divide by a plain row count.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
 
 from saltmarsh.functions.numbers import percent_half_up, percent_of
 
@@ -31,83 +28,28 @@ def key_counts(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
 
 
-# Counters of the frequency summary used to prove a top-k without a full count.
-TOP_K_COUNTERS = 10_000
+def top_key_counts(df: DataFrame, key: str, k: int = 10) -> tuple[DataFrame, Column]:
+    """The ``k`` most frequent keys (count descending, then key ascending, NULL last)
+    and the table's row count as a column."""
+    top = key_counts(df, key).orderBy(F.col("count").desc(), F.col(key).asc_nulls_last()).limit(k)
+    return top, df.agg(F.count(F.lit(1))).scalar()
 
-# Most candidate keys the proof may broadcast before falling back to a full count.
-TOP_K_MAX_CANDIDATES = 100_000
 
-
-def _ranked(counts: DataFrame, key: str) -> DataFrame:
-    return counts.orderBy(F.col("count").desc(), F.col(key).asc_nulls_last())
-
-
-def top_key_counts(df: DataFrame, key: str, k: int = 10, method: str = "auto") -> tuple[DataFrame, Column]:
-    """Exact counts of a set of keys that is sure to hold the ``k`` most frequent ones,
-    and the table's row count as a column.
-
-    ``method="full"`` counts every key (one shuffle of partial counts per
-    distinct key and task). ``method="auto"`` first runs the bounded
-    Misra-Gries summary (``sketches.frequency_summary``): every estimate is at
-    most B below the truth, and a key outside the summary has at most B rows.
-    With E the k-th largest estimate, every true top-k key has an estimate of
-    at least E - B, so only those candidates and the NULL key are counted
-    exactly, with the candidate list (count-checked) broadcast. When E <= B
-    or the candidates are too many, the proof does not hold and every key is
-    counted instead. Both methods give the same top k, ties included.
-    """
-    integral = isinstance(df.schema[key].dataType, (LongType, IntegerType, ShortType, ByteType))
-    if method == "auto" and integral and k > 0:
-        from saltmarsh.operators.sketches import frequency_summary
-
-        summary = frequency_summary(df, key, TOP_K_COUNTERS).persist()
-        try:
-            # The NULL-key row carries the table's row count; it sorts first here.
-            head = summary.orderBy(F.col(key).isNull().desc(), F.col("est_count").desc()).limit(k + 1).collect()
-            total = head[0]["est_count"] if head and head[0][key] is None else 0
-            top = [r for r in head if r[key] is not None]
-            bound = total / (TOP_K_COUNTERS + 1)
-            if len(top) == k and top[-1]["est_count"] > bound:
-                floor = top[-1]["est_count"] - bound
-                candidates = (
-                    summary.where(F.col(key).isNotNull() & (F.col("est_count") >= F.lit(floor)))
-                    .select(key)
-                    .limit(TOP_K_MAX_CANDIDATES + 1)
-                    .collect()
-                )
-                if len(candidates) <= TOP_K_MAX_CANDIDATES:
-                    wanted = df.sparkSession.createDataFrame(
-                        [(r[key],) for r in candidates], f"__key {df.schema[key].dataType.simpleString()}"
-                    )
-                    picked = df.join(F.broadcast(wanted), df[key] == wanted["__key"], "left_semi")
-                    exact = key_counts(picked.unionByName(df.where(F.col(key).isNull())), key)
-                    return exact, F.lit(int(total)).cast("long")
-        finally:
-            summary.unpersist()
-    counts = key_counts(df, key)
-    return counts, counts.select(F.sum("count")).scalar().cast("long")
-
-
-def top_keys(df: DataFrame, key: str, k: int = 10, method: str = "auto") -> DataFrame:
+def top_keys(df: DataFrame, key: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent keys: count descending, then key ascending, NULL last."""
-    counts, _ = top_key_counts(df, key, k, method)
-    return _ranked(counts, key).limit(k)
+    return top_key_counts(df, key, k)[0]
 
 
-def top_keys_pct(df: DataFrame, key: str, k: int = 10, method: str = "auto") -> DataFrame:
+def top_keys_pct(df: DataFrame, key: str, k: int = 10) -> DataFrame:
     """``top_keys`` plus each key's share of all rows, rounded half-up to 2 decimals."""
-    counts, total = top_key_counts(df, key, k, method)
-    return _ranked(counts, key).limit(k).select(key, "count", percent_half_up(F.col("count"), total).alias("pct"))
+    top, total = top_key_counts(df, key, k)
+    return top.select(key, "count", percent_half_up(F.col("count"), total).alias("pct"))
 
 
-def hottest_key(df: DataFrame, key: str, method: str = "auto") -> DataFrame:
+def hottest_key(df: DataFrame, key: str) -> DataFrame:
     """The most frequent key with its count, share (2 decimals) and the table total."""
-    counts, total = top_key_counts(df, key, 1, method)
-    return (
-        _ranked(counts, key)
-        .limit(1)
-        .select(key, "count", percent_half_up(F.col("count"), total).alias("pct"), total.alias("total"))
-    )
+    top, total = top_key_counts(df, key, 1)
+    return top.select(key, "count", percent_half_up(F.col("count"), total).alias("pct"), total.alias("total"))
 
 
 def hot_key_share(df: DataFrame, key: str, value) -> DataFrame:

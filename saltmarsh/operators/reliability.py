@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from saltmarsh.functions.numbers import safe_ratio
 from saltmarsh.functions.time import MICROS_PER_HOUR, due_at, parse_utc_text, seconds_between
-from saltmarsh.operators.runs import runtime_summary, succeeded, success_rate
+from saltmarsh.operators.runs import succeeded
 
 # Service targets used when a job has no target row or a NULL target:
 # p95 runtime of successful runs in seconds, success share, on-time share,
@@ -112,16 +112,15 @@ def slo_breaches(runs: DataFrame, loads: DataFrame, targets: DataFrame) -> DataF
     A flag whose measure is NULL is false; ``any_breach`` is their OR. All
     inputs are first reduced to one row per job, so the joins are small.
     """
-    jobs = runs.select("model_name").distinct()
-    p95 = runtime_summary(runs).select("model_name", "p95_s")
-    rate = success_rate(runs).select("model_name", "success_rate")
+    jobs = runs.groupBy("model_name").agg(
+        F.percentile(F.when(succeeded(), F.col("duration_seconds")), 0.95).alias("p95_s"),
+        safe_ratio(F.count_if(succeeded()), F.count(F.lit(1))).alias("success_rate"),
+    )
     fresh = freshness_rate(loads).select("model_name", "on_time_rate")
     recover = mttr(runs).select("model_name", "mttr_minutes")
     tgt = targets.select("model_name", *DEFAULT_TARGETS)
     joined = (
-        jobs.join(p95, "model_name", "left")
-        .join(rate, "model_name", "left")
-        .join(fresh, "model_name", "left")
+        jobs.join(fresh, "model_name", "left")
         .join(recover, "model_name", "left")
         .join(tgt, "model_name", "left")
     )

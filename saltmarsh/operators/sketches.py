@@ -1,125 +1,34 @@
-"""Bounded-memory summaries: heavy hitters and approximate quantiles.
-
-``heavy_hitters`` runs the Misra-Gries frequent-items summary inside each
-task over Arrow batches (memory: ``counters`` keys plus one batch), emits one
-small summary per task, and lets Spark add the summaries up by key. Summaries
-of this kind are mergeable: the summed estimate of a key is never above its
-true count and at most ``rows / (counters + 1)`` below it.
-"""
+"""Frequent keys from a summary of bounded size."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-
-# Keys buffered before each counting step; bounds a task's extra memory to about 8 MB.
-BUFFER_KEYS = 1 << 20
-
-
-def misra_gries_summarizer(key: str, counters: int, buffer_keys: int = BUFFER_KEYS):
-    """A ``mapInPandas`` function that summarises one task's keys in ``counters`` counters.
-
-    Keys are buffered up to ``buffer_keys`` and counted exactly with numpy;
-    each count is merged into the summary, which is cut back to ``counters``
-    keys by subtracting the next-largest count (the Misra-Gries step). It
-    emits the surviving ``(key, count)`` pairs and one row with a NULL key
-    whose count is the task's row count. Built as a closure, so it travels to
-    Python workers by value.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys = np.empty(0, dtype=np.int64)
-        counts = np.empty(0, dtype=np.int64)
-        pending: list[np.ndarray] = []
-        buffered = 0
-        rows = 0
 
-        def merge(keys, counts, chunk):
-            new_keys, new_counts = np.unique(chunk, return_counts=True)
-            all_keys = np.concatenate([keys, new_keys])
-            all_counts = np.concatenate([counts, new_counts.astype(np.int64)])
-            keys, index = np.unique(all_keys, return_inverse=True)
-            counts = np.bincount(index, weights=all_counts).astype(np.int64)
-            if len(keys) > counters:
-                cut = np.partition(counts, len(counts) - counters - 1)[len(counts) - counters - 1]
-                keep = counts > cut
-                keys, counts = keys[keep], counts[keep] - cut
-            return keys, counts
+# Keys the summary tracks. Its counts are then within about 0.02% of all rows.
+TRACKED_KEYS = 10_000
 
-        for batch in batches:
-            rows += len(batch)
-            values = batch[key].dropna().to_numpy(dtype=np.int64)
-            if len(values):
-                pending.append(values)
-                buffered += len(values)
-            if buffered >= buffer_keys:
-                keys, counts = merge(keys, counts, np.concatenate(pending))
-                pending, buffered = [], 0
-        if pending:
-            keys, counts = merge(keys, counts, np.concatenate(pending))
-        out_keys = pd.array(list(keys.tolist()) + [None], dtype="Int64")
-        out_counts = pd.array(list(counts.tolist()) + [rows], dtype="int64")
-        yield pd.DataFrame({key: out_keys, "count": out_counts})
 
-    return summarize
+def heavy_hitters(df: DataFrame, key: str, support_pct: float = 1.0) -> DataFrame:
+    """Keys holding at least ``support_pct`` percent of all rows: ``key``, ``est_count``, ``pct``.
 
-
-def frequency_summary(df: DataFrame, key: str, counters: int) -> DataFrame:
-    """Merged Misra-Gries summaries of ``key``: ``(key, est_count)`` per surviving key,
-    plus one row with a NULL key whose count is the table's row count.
-
-    ``est_count`` is never above the true count and at most
-    ``rows / (counters + 1)`` below it; a key missing from the summary has at
-    most that many rows.
+    One pass over ``key``; every task keeps a summary of fixed size, and Spark
+    merges them. The share counts every row, NULL keys included, but NULL is
+    never reported. Keys with a little less than the support may be returned
+    too. ``support_pct`` is at least 0.5, far above the summary's error.
     """
-    out_schema = StructType([StructField(key, LongType()), StructField("count", LongType())])
-    partial = df.select(F.col(key).cast("long").alias(key)).mapInPandas(
-        misra_gries_summarizer(key, counters), out_schema
+    if support_pct < 0.5:
+        raise ValueError("support_pct must be at least 0.5")
+    floor = 0.9 * support_pct
+    # NULL may take one of the places.
+    most = math.ceil(100 / floor) + 1
+    summary = df.select(F.col(key).alias("key")).agg(
+        F.expr(f"approx_top_k(key, {most}, {TRACKED_KEYS})").alias("top"), F.count(F.lit(1)).alias("total")
     )
-    return partial.groupBy(key).agg(F.sum("count").alias("est_count"))
-
-
-def heavy_hitter_shares(
-    df: DataFrame,
-    key: str,
-    support_pct: float = 1.0,
-    max_error_pct: float = 0.1,
-) -> DataFrame:
-    """``heavy_hitters`` with two more columns: ``total`` rows and the estimated ``pct``."""
-    if max_error_pct >= support_pct:
-        raise ValueError("max_error_pct must be below support_pct")
-    counters = int(math.ceil(200.0 / max_error_pct))
-    merged = frequency_summary(df, key, counters)
-    total = merged.where(F.col(key).isNull()).select(F.sum("est_count")).scalar()
-    slack = 1.0 / (counters + 1)
-    floor_share = support_pct / 100.0 - slack
     return (
-        merged.where(F.col(key).isNotNull())
-        .where(F.col("est_count").cast("double") >= F.lit(floor_share) * total.cast("double"))
-        .select(key, "est_count", total.alias("total"), (F.col("est_count") * F.lit(100.0) / total).alias("pct"))
+        summary.select(F.explode("top").alias("top"), "total")
+        .select(F.col("top.item").alias(key), F.col("top.count").alias("est_count"), (F.col("top.count") * 100.0 / F.col("total")).alias("pct"))
+        .where(F.col(key).isNotNull() & (F.col("pct") >= floor))
     )
-
-
-def heavy_hitters(
-    df: DataFrame,
-    key: str,
-    support_pct: float = 1.0,
-    max_error_pct: float = 0.1,
-) -> DataFrame:
-    """Keys holding at least ``support_pct`` percent of all rows, with estimates.
-
-    The total counts every row, NULL keys included; NULL is never reported.
-    Every key at or above the support is returned; a returned key holds at
-    least ``support_pct - max_error_pct / 2`` percent; ``est_count`` is within
-    ``max_error_pct / 2`` percent of all rows of the true count. ``key`` must
-    be an integral column. Each task sends at most ``200 / max_error_pct + 1``
-    rows to the shuffle, whatever the data.
-    """
-    return heavy_hitter_shares(df, key, support_pct, max_error_pct).select(key, "est_count")

@@ -6,24 +6,22 @@ import datetime as dt
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from saltmarsh.operators import quality, sales
+from saltmarsh.operators import joins, quality, sales
 from saltmarsh.operators.sales import daily_sales_sql
 from saltmarsh.operators.layout import TARGET_FILE_BYTES
 from saltmarsh.plans.daily import read_daily_sales
-from saltmarsh.session import cut_lineage
+from saltmarsh.session import cut_lineage, scratch_path
 from saltmarsh.sources import schemas
 from saltmarsh.sources.inventory import scan_file_inventory
 from saltmarsh.sources.lake import scan_parquet
 from saltmarsh.sources.sinks import overwrite_partitions, write_partitioned
-from saltmarsh.functions.text import partition_value
 from saltmarsh.functions.time import MICROS_PER_DAY
 
 
-
 def read_purchases(spark: SparkSession, path: str) -> DataFrame:
     """Read a purchases dataset (any layout) with its declared schema, in column order."""
     return scan_parquet(spark, path, schemas.PURCHASES).select(*schemas.PURCHASES.fieldNames())
@@ -76,7 +74,8 @@ def reprocess_range(
     scanned; the date filter applies to ``event_date``. The tuned result is
     compared with the naive one (counts per date and segment, revenue per
     date) before publishing; on any mismatch nothing is written and an error
-    is raised. Publishing replaces only the ``event_date`` folders in range.
+    is raised. Publishing replaces only the ``event_date`` folders in range;
+    a date that has no sales any more is emptied.
     The tuned result (one row per date, segment and bucket) is checkpointed
     once so the check and the publish use the same rows. The facts are first
     limited by a plain ``event_ts`` range, which Parquet row-group statistics
@@ -92,6 +91,11 @@ def reprocess_range(
     if bad:
         raise ValueError(f"naive and tuned daily sales disagree for {lo}..{hi}; nothing published")
     write_partitioned(checked, out_path, ["event_date"], layout="cluster", dynamic=True)
+    dates = checked.select("event_date").distinct()
+    emptied = read_daily_sales(spark, out_path).where(in_range).select("event_date").distinct().join(dates, "event_date", "left_anti")
+    # At most one per date of the range.
+    for row in emptied.collect():
+        checked.drop("event_date").limit(0).write.mode("overwrite").parquet(f"{out_path}/event_date={row.event_date}")
     return read_daily_sales(spark, out_path).where(in_range)
 
 
@@ -107,10 +111,6 @@ def event_time_within(lo: str, hi: str, ts: str = "event_ts"):
     return (F.col(ts) >= micros(start)) & (F.col(ts) < micros(stop))
 
 
-# Folder value Spark writes for a NULL partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
 def compact_files(
     spark: SparkSession,
     src: str,
@@ -121,39 +121,35 @@ def compact_files(
 ) -> DataFrame:
     """Rewrite a fragmented dataset partitioned by ``cols`` into files of about ``target_bytes``.
 
-    Each partition's size comes from the file inventory of ``src`` (no data is
-    read for it). A partition of B bytes is written as ``ceil(B / target)``
-    files by hashing every row into that many buckets, so every file but the
-    smallest is at least half the target and a partition below the target
-    stays whole in one file. The per-partition plan has one row per partition
-    and is broadcast. Rows and values are unchanged; ``src`` is only read.
+    Merged files compress better than fragments, so the rows are first merged
+    in the shared scratch folder, where each partition's real size is read from
+    its files. A partition of B bytes is then written as B / target files,
+    rounded and at least one, each by a task of its own; the hash of a row
+    picks its file. Rows and values are unchanged; ``src`` is only read.
     Returns the compacted dataset as read back.
     """
     if dst.rstrip("/") == src.rstrip("/"):
         raise ValueError("compaction must write to a different path than its source")
     cols = list(cols)
-    data = scan_parquet(spark, src, schema)
-    types = {f.name: f.dataType for f in data.schema.fields}
-    def typed_value(c):
-        raw = partition_value("path", c)
-        return F.when(raw != F.lit(NULL_PARTITION), raw).try_cast(types[c]).alias(c)
-
-    inventory = scan_file_inventory(spark, src).select(*[typed_value(c) for c in cols], "length")
-    sizes = inventory.groupBy(*cols).agg(
-        F.greatest(F.lit(1), F.ceil(F.sum("length") / F.lit(target_bytes))).cast("long").alias("__files")
-    )
-    total_files = sizes.agg(F.sum("__files")).first()[0] or 1
-    matches = [data[c].eqNullSafe(F.col(f"__p_{c}")) for c in cols]
-    condition = matches[0]
-    for m in matches[1:]:
-        condition = condition & m
-    plan = sizes.select(*[F.col(c).alias(f"__p_{c}") for c in cols], "__files")
-    bucketed = data.join(F.broadcast(plan), condition, "left").withColumn(
-        "__bucket", F.pmod(F.xxhash64(*data.columns), F.coalesce(F.col("__files"), F.lit(1)))
-    )
-    shaped = bucketed.repartition(int(total_files), *cols, "__bucket").select(*data.columns)
+    merged = scratch_path(spark, "merged")
+    original = scan_parquet(spark, src, schema)
+    write_partitioned(original, merged, cols, layout="rebalance")
+    # Files are matched to rows by folder, which also tells null partitions apart.
+    folder = F.regexp_extract("path", r"((?:/[^/=]+=[^/]*)+)/[^/]*$", 1)
+    sizes = scan_file_inventory(spark, merged).groupBy(folder.alias("__folder")).agg(F.sum("length").alias("__bytes"))
+    before = Window.orderBy("__folder").rowsBetween(Window.unboundedPreceding, -1)
+    files = F.greatest(F.lit(1), F.round(F.col("__bytes") / target_bytes)).cast("long")
+    plan = sizes.select("__folder", files.alias("__files")).withColumn("__first", F.coalesce(F.sum("__files").over(before), F.lit(0)))
+    plan = cut_lineage(plan)
+    total = plan.agg(F.sum("__files")).first()[0] or 1
+    if joins.broadcast_size_bound(plan) <= joins.DEFAULT_MAX_BROADCAST_BYTES:
+        plan = F.broadcast(plan)
+    own_folder = F.regexp_extract(F.col("_metadata.file_path"), r"((?:/[^/=]+=[^/]*)+)/[^/]*$", 1)
+    placed = scan_parquet(spark, merged, original.schema).withColumn("__folder", own_folder).join(plan, "__folder", "left")
+    number = F.coalesce("__first", F.lit(0)) + F.pmod(F.xxhash64(*original.columns), F.coalesce("__files", F.lit(1)))
+    shaped = placed.repartitionById(int(total), number.cast("int")).select(*original.columns)
     shaped.write.mode("overwrite").partitionBy(*cols).parquet(dst)
-    return scan_parquet(spark, dst, schema).select(*data.columns)
+    return scan_parquet(spark, dst, schema).select(*original.columns)
 
 
 def compact_dataset(
@@ -179,11 +175,9 @@ def side_by_side_daily_sales(
     is checkpointed so both sides and every later comparison read it instead
     of scanning the facts again.
     """
-    days = F.broadcast(batch.select(part).distinct())
-    shared = purchases.join(days, part, "left_anti").withColumn("__side", F.lit("both"))
-    old = purchases.join(days, part, "left_semi").withColumn("__side", F.lit("a"))
-    new = batch.select(*purchases.columns).withColumn("__side", F.lit("b"))
-    tagged = shared.unionByName(old).unionByName(new)
+    days = batch.select(part).distinct().withColumn("__side", F.lit("a"))
+    old = purchases.join(F.broadcast(days), part, "left").select(*purchases.columns, F.coalesce("__side", F.lit("both")).alias("__side"))
+    tagged = old.unionByName(batch.select(*purchases.columns).withColumn("__side", F.lit("b")))
     per_side = cut_lineage(sales.daily_sales(tagged, customers, extra_keys=("__side",)))
     a = per_side.where(F.col("__side").isin("both", "a"))
     b = per_side.where(F.col("__side").isin("both", "b"))

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saltmarsh.operators import joins, layout, lineage, profile, quality, reliability, runs, sales, sketches, skew
+from saltmarsh.operators import joins, layout, lineage, profile, quality, reliability, runs, sales, sketches
 from saltmarsh.plans import daily, datasets, reports
 from saltmarsh.session import scratch_path
 from saltmarsh.sources import schemas
 from saltmarsh.sources.lake import read_table, scan_pruned, stream_table, table_path
-from saltmarsh.streaming import hot_keys, ingest, monitor
+from saltmarsh.sources.sinks import write_partitioned
+from saltmarsh.streaming import hot_keys, ingest, late_audit, monitor
 from saltmarsh.streaming import sales as stream_sales
 from saltmarsh.streaming.common import run_until_caught_up
 
@@ -51,6 +52,8 @@ HOT_CUSTOMER = 0
 TOP_K = 10
 HOT_THRESHOLD_PCT = 1.0
 SALTS = 16
+# Files per day that a load without any clustering leaves behind.
+FRAGMENTS = 24
 RANGE_LO, RANGE_HI = "2025-09-30", "2025-10-02"
 REPROCESS_LO, REPROCESS_HI = "2025-10-03", "2025-10-06"
 RAW_PURCHASES_ROOT = "file:/lake/raw/purchases"
@@ -143,7 +146,7 @@ def approx_distinct_customers_by_day(spark: SparkSession, root: str) -> DataFram
 
 def approx_top_keys(spark: SparkSession, root: str) -> DataFrame:
     """Heavy-hitter customer ids from one bounded-memory pass."""
-    return sketches.heavy_hitters(_purchases(spark, root), "customer_id", support_pct=1.0, max_error_pct=0.1)
+    return sketches.heavy_hitters(_purchases(spark, root), "customer_id").select("customer_id", "est_count")
 
 
 def late_purchases(spark: SparkSession, root: str) -> DataFrame:
@@ -415,7 +418,7 @@ def compact_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the day-partitioned purchases into about-128 MB files at a new path."""
     work = scratch_path(spark, "compact_dataset")
     fragmented = f"{work}/raw/purchases"
-    datasets.write_purchases_by_day(_purchases(spark, root), fragmented)
+    write_partitioned(_purchases(spark, root).repartition(FRAGMENTS), fragmented, ["day"], layout="as_is")
     return datasets.compact_dataset(spark, fragmented, f"{work}/raw/purchases_compacted")
 
 
@@ -455,6 +458,15 @@ def stream_hot_key_windows(spark: SparkSession, root: str) -> DataFrame:
     return hot_keys.read_hot_key_windows(spark, out)
 
 
+def stream_late_row_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch of streamed purchase files: rows read, and rows dropped because their day was closed."""
+    work = scratch_path(spark, "stream_late_row_audit")
+    out, audit, ckpt = f"{work}/silver/daily_sales_closed", f"{work}/ops/late_rows", f"{work}/checkpoints/late"
+    stream = stream_table(spark, root, "purchases", max_files_per_trigger=1)
+    run_until_caught_up(late_audit.publish_watermarked_sales(stream, _customers(spark, root), out, audit, ckpt))
+    return late_audit.read_late_row_audit(spark, audit)
+
+
 # --- further reports -----------------------------------------------------------
 
 
@@ -476,8 +488,3 @@ def slow_runs(spark: SparkSession, root: str) -> DataFrame:
 def cost_rate_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per job, logged costs priced at a rate other than 2.50 EUR per hour."""
     return runs.cost_rate_audit(_runs(spark, root))
-
-
-def join_skew_report(spark: SparkSession, root: str) -> DataFrame:
-    """Purchase rows per shuffle partition of the customer join under each strategy."""
-    return skew.join_skew_report(_purchases(spark, root), "customer_id", SALTS)

@@ -27,12 +27,8 @@ def hot_key_report(df: DataFrame, out_dir: str, key: str = "customer_id", k: int
     The top-k table is computed once and reused for both files, the log line
     and the returned rows, so ties cannot come out differently.
     """
-    counts, total = profile.top_key_counts(df, key, k)
-    top = (
-        counts.orderBy(F.col("count").desc(), F.col(key).asc_nulls_last())
-        .limit(k)
-        .select(key, "count", percent_half_up(F.col("count"), total).alias("pct"), total.alias("__total"))
-    )
+    counted, total = profile.top_key_counts(df, key, k)
+    top = counted.select(key, "count", percent_half_up(F.col("count"), total).alias("pct"), total.alias("__total"))
     rows = top.collect()
     schema = top.drop("__total").schema
     result = df.sparkSession.createDataFrame([r[:3] for r in rows], schema)
@@ -64,7 +60,9 @@ def runtime_report(run_log: DataFrame, out_dir: str) -> DataFrame:
 
 def quality_snapshot(df: DataFrame, log_path: str, id_col: str = "customer_id") -> DataFrame:
     """One-row quality snapshot, appended to a quality log with its time of capture."""
-    snap = quality.quality_snapshot(df, id_col)
+    counted = quality.quality_snapshot(df, id_col)
+    # One row, so that the log and the caller get the same one from a single pass.
+    snap = df.sparkSession.createDataFrame(counted.collect(), counted.schema)
     append_parquet(snap.withColumn("captured_at", F.current_timestamp()), log_path)
     return snap
 

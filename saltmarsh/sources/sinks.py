@@ -6,13 +6,10 @@ way leaves no partial files visible and a rerun starts clean.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-log = logging.getLogger(__name__)
-
 
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace the whole dataset at ``path``."""
@@ -38,17 +35,14 @@ def write_partitioned(
     file per folder; meant for small outputs such as a daily report.
     ``layout="rebalance"`` asks adaptive execution to cluster rows by
     ``cols`` while splitting large values into advisory-size tasks, so a big
-    day becomes a few large files instead of one huge task (adaptive
-    execution is switched on for the session if it is off). ``dynamic=True``
-    replaces only the folders the data contains and keeps all others.
+    day becomes a few large files instead of one huge task; it raises an error
+    when adaptive execution is off. ``dynamic=True`` replaces only the folders the data contains and keeps all others.
     """
     if layout == "cluster":
         shaped = df.repartition(*cols)
     elif layout == "rebalance":
-        spark = df.sparkSession
-        if spark.conf.get("spark.sql.adaptive.enabled", "true").lower() != "true":
-            log.warning("turning on adaptive execution so the rebalance can split large partitions")
-            spark.conf.set("spark.sql.adaptive.enabled", "true")
+        if df.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() != "true":
+            raise ValueError("a rebalanced write needs spark.sql.adaptive.enabled")
         shaped = df.hint("rebalance", *cols)
     elif layout == "as_is":
         shaped = df

@@ -16,9 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saltmarsh.functions.numbers import percent_of
 from saltmarsh.functions.time import utc_date
+from saltmarsh.sources.lake import try_scan_parquet
 from saltmarsh.streaming.common import start
 
-HOT_KEY_WINDOW_COLUMNS = ["window_start", "window_end", "rows", "top_customer_id", "top_rows", "top_pct"]
+HOT_KEY_WINDOW_SCHEMA = (
+    "window_start timestamp, window_end timestamp, rows long, top_customer_id long, top_rows long, top_pct double"
+)
+HOT_KEY_WINDOW_COLUMNS = [column.split()[0] for column in HOT_KEY_WINDOW_SCHEMA.split(", ")]
 
 
 def hourly_key_counts(rows: DataFrame, key: str = "customer_id", ts: str = "event_ts") -> DataFrame:
@@ -85,7 +89,8 @@ def publish_hot_key_windows(
             deltas.unpersist()
         if not days:
             return
-        stored = spark.read.parquet(counts_path).where(F.col("window_day").isin(days))
+        touched = [f"{counts_path}/window_day={day}" for day in days]
+        stored = spark.read.option("basePath", counts_path).parquet(*touched)
         summary = summarize_windows(stored).withColumn("window_day", utc_date("window_start"))
         (
             summary.write.mode("overwrite")
@@ -99,8 +104,11 @@ def publish_hot_key_windows(
 
 
 def read_hot_key_windows(spark, summary_path: str) -> DataFrame:
-    """The published hourly summary, one row per hour with data."""
-    return spark.read.parquet(summary_path).select(*HOT_KEY_WINDOW_COLUMNS)
+    """The published hourly summary, one row per hour with data; empty when nothing was published."""
+    found = try_scan_parquet(spark, summary_path)
+    if found is None:
+        return spark.createDataFrame([], HOT_KEY_WINDOW_SCHEMA)
+    return found.select(*HOT_KEY_WINDOW_COLUMNS)
 
 
 # The hourly hot-key summary over the whole purchases table, in SQL.

@@ -1,86 +1,77 @@
-"""Streaming daily sales with an event-time watermark, auditing rows dropped as too late.
+"""Streaming daily sales with an event-time watermark, auditing rows that come too late.
 
-Unlike ``streaming.sales``, this job bounds its state: a day's totals are
-final once the watermark (the latest event time seen, minus ``delay``)
-passes the end of that day, and they are then written once. Rows whose event
-time is already behind the watermark when they arrive are dropped by Spark's
-stateful aggregation; the audit reports, per micro-batch, the watermark, the
-input rows and the rows dropped, from the query's progress reports.
+A UTC day is closed once the watermark (the latest event time of all earlier
+batches, minus ``delay``) has passed its end. Rows of closed days are dropped,
+so published totals of closed days never change. Every batch leaves one audit
+row that counts the purchases it read and those it dropped.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-from saltmarsh.functions.amounts import bucket_amount
-from saltmarsh.functions.time import utc_date
-from saltmarsh.operators import joins
-from saltmarsh.operators.sales import SALES_COLUMNS
-from saltmarsh.streaming.common import start, static_side
-
-AUDIT_SCHEMA = StructType(
-    [
-        StructField("batch_id", LongType()),
-        StructField("watermark", StringType()),
-        StructField("input_rows", LongType()),
-        StructField("rows_dropped", LongType()),
-    ]
-)
 
-
-def watermarked_daily_sales(stream: DataFrame, customers: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Daily sales over UTC days of ``event_ts``, finalised by a watermark of ``delay``."""
-    dim = static_side(customers.select("customer_id", "segment"), "customer_id", joins.DEFAULT_MAX_BROADCAST_BYTES)
-    rows = (
-        stream.where(F.col("event_ts").isNotNull())
-        .withWatermark("event_ts", delay)
-        .join(dim, "customer_id", "left")
-        .withColumn("bucket", bucket_amount("amount"))
-    )
-    day = F.window(F.col("event_ts"), "1 day")
-    return (
-        rows.groupBy(day.alias("w"), "segment", "bucket")
-        .agg(F.count(F.lit(1)).alias("tx_count"), F.sum("amount").alias("revenue"))
-        .select(utc_date(F.col("w.start")).alias("event_date"), "segment", "bucket", "tx_count", "revenue")
-    )
+from saltmarsh.functions.time import MICROS_PER_DAY
+from saltmarsh.operators import sales
+from saltmarsh.sources.lake import try_scan_parquet
+from saltmarsh.streaming.common import start
 
 
 def publish_watermarked_sales(
     stream: DataFrame,
     customers: DataFrame,
     out_path: str,
+    audit_path: str,
     checkpoint: str,
-    delay: str = "1 day",
+    delay: dt.timedelta = dt.timedelta(days=1),
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append each finalised day to ``out_path`` once (batch folders are idempotent)."""
+    """Write each batch's daily sales and audit row under its own batch folder.
+
+    A batch that is replayed after a failure rewrites its folders and sees the
+    same watermark again. Rows without an event time count as read only.
+    """
+    margin = delay // dt.timedelta(microseconds=1)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(out_path)
-        )
+        before = try_scan_parquet(batch.sparkSession, f"{audit_path}/batch_id={batch_id - 1}") if batch_id else None
+        latest = before.first()["latest"] if before is not None else None
+        at = F.unix_micros("event_ts")
+        day_end = at - F.pmod(at, F.lit(MICROS_PER_DAY)) + MICROS_PER_DAY
+        watermark = F.lit(None if latest is None else latest - margin).cast("long")
+        late = F.coalesce(day_end <= watermark, F.lit(False))
+        rows = batch.persist()
+        try:
+            on_time = rows.where(~late & F.col("event_ts").isNotNull())
+            sales.daily_sales(on_time, customers).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+            audit = rows.agg(
+                F.timestamp_micros(watermark).alias("watermark"),
+                F.count(F.lit(1)).alias("input_rows"),
+                F.count_if(late).alias("rows_dropped"),
+                F.greatest(F.max(at), F.lit(latest).cast("long")).alias("latest"),
+            )
+            audit.write.mode("overwrite").parquet(f"{audit_path}/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
 
-    writer = watermarked_daily_sales(stream, customers, delay).writeStream.outputMode("append").foreachBatch(process)
-    return start(writer, checkpoint, available_now)
+    return start(stream.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
-def late_row_audit(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """Per processed micro-batch: watermark, input rows and rows dropped as too late."""
-    rows = []
-    for progress in query.recentProgress:
-        dropped = sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in progress.get("stateOperators", []))
-        watermark = (progress.get("eventTime") or {}).get("watermark")
-        rows.append((int(progress["batchId"]), watermark, int(progress.get("numInputRows", 0)), dropped))
-    return spark.createDataFrame(rows, AUDIT_SCHEMA)
+def read_late_row_audit(spark: SparkSession, audit_path: str) -> DataFrame:
+    """Per batch: ``batch_id``, ``watermark``, ``input_rows`` and ``rows_dropped``; empty before the first batch."""
+    found = try_scan_parquet(spark, audit_path)
+    if found is None:
+        return spark.createDataFrame([], "batch_id long, watermark timestamp, input_rows long, rows_dropped long")
+    return found.select(F.col("batch_id").cast("long").alias("batch_id"), "watermark", "input_rows", "rows_dropped")
 
 
 def read_watermarked_sales(spark: SparkSession, out_path: str) -> DataFrame:
-    """The finalised daily sales written so far."""
-    return spark.read.parquet(out_path).select(*SALES_COLUMNS)
+    """Daily sales of all batches so far, without the dropped rows."""
+    return (
+        spark.read.parquet(out_path)
+        .groupBy("event_date", "segment", "bucket")
+        .agg(F.sum("tx_count").alias("tx_count"), F.sum("revenue").alias("revenue"))
+    )

@@ -139,27 +139,66 @@ def test_stream_run_monitor_and_hot_windows(spark, sf_tiny, folder):
     assert got.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
 
 
-def test_watermark_audit_counts_dropped_rows(spark, folder):
+def test_late_row_audit_counts_rows_not_groups(spark, folder):
     from saltmarsh.streaming import late_audit
 
     customers = spark.createDataFrame([(1, "VIP", None)], schemas.CUSTOMERS)
-    src = f"{folder}/arrivals"
+    src, out, audit = f"{folder}/arrivals", f"{folder}/final", f"{folder}/audit"
     base = dt.datetime(2024, 1, 10, tzinfo=dt.timezone.utc)
+    later = base + dt.timedelta(days=3)
+    day = dt.date(2024, 1, 10)
+    # Made-up arrivals: the third file brings 100 rows of one closed day and one row of an open day.
     batches = [
-        [(1, 1, 5.0, base, dt.date(2024, 1, 10))],
-        [(2, 1, 5.0, base + dt.timedelta(days=3), dt.date(2024, 1, 13))],
-        [(3, 1, 5.0, base - dt.timedelta(days=2), dt.date(2024, 1, 13))],
+        [(1, 1, 5.0, base, day)],
+        [(2, 1, 5.0, later, day), (3, 1, 5.0, None, day)],
+        [(i, 1, 5.0, base - dt.timedelta(days=2), day) for i in range(10, 110)] + [(4, 1, 5.0, later, day)],
     ]
     for rows in batches:
         spark.createDataFrame(rows, schemas.PURCHASES).coalesce(1).write.mode("append").parquet(src)
-    stream = spark.readStream.schema(schemas.PURCHASES).option("maxFilesPerTrigger", 1).parquet(src)
-    query = late_audit.publish_watermarked_sales(stream, customers, f"{folder}/final", f"{folder}/ckpt", "1 day")
-    run_until_caught_up(query)
-    audit = late_audit.late_row_audit(spark, query)
-    assert audit.agg(F.sum("rows_dropped")).first()[0] == 1
-    assert audit.agg(F.sum("input_rows")).first()[0] == 3
-    final = [tuple(r) for r in late_audit.read_watermarked_sales(spark, f"{folder}/final").collect()]
-    assert final == [(dt.date(2024, 1, 10), "VIP", "low", 1, 5.0)]
+        stream = spark.readStream.schema(schemas.PURCHASES).option("maxFilesPerTrigger", 1).parquet(src)
+        # A restart for each file: the watermark is carried over.
+        run_until_caught_up(late_audit.publish_watermarked_sales(stream, customers, out, audit, f"{folder}/ckpt"))
+    got = [tuple(r) for r in late_audit.read_late_row_audit(spark, audit).orderBy("batch_id").collect()]
+    assert [(b, n, late) for b, _, n, late in got] == [(0, 1, 0), (1, 2, 0), (2, 101, 100)]
+    final = sorted(tuple(r) for r in late_audit.read_watermarked_sales(spark, out).collect())
+    assert final == [(day, "VIP", "low", 1, 5.0), (dt.date(2024, 1, 13), "VIP", "low", 2, 10.0)]
+
+
+def test_hot_key_windows_of_an_empty_table(spark, folder):
+    spark.createDataFrame([], schemas.PURCHASES).write.parquet(f"{folder}/purchases")
+    stream = spark.readStream.schema(schemas.PURCHASES).parquet(f"{folder}/purchases")
+    run_until_caught_up(hot_keys.publish_hot_key_windows(stream, f"{folder}/counts", f"{folder}/out", f"{folder}/ckpt"))
+    assert hot_keys.read_hot_key_windows(spark, f"{folder}/out").collect() == []
+
+
+def test_reprocessing_empties_a_date_without_sales(spark, folder):
+    customers = spark.createDataFrame([(1, "VIP", None)], schemas.CUSTOMERS)
+    dates = [dt.date(2024, 1, d) for d in (9, 10, 11)]
+    rows = [(i, 1, 5.0, dt.datetime(d.year, d.month, d.day, 8, tzinfo=dt.timezone.utc), d) for i, d in enumerate(dates)]
+    facts = spark.createDataFrame(rows, schemas.PURCHASES)
+    out = f"{folder}/sales"
+    datasets.reprocess_range(spark, facts, customers, out, "2024-01-09", "2024-01-11")
+    left = datasets.reprocess_range(spark, facts.where("id != 1"), customers, out, "2024-01-10", "2024-01-11")
+    assert [r.event_date for r in left.collect()] == dates[2:]
+    assert sorted(r.event_date for r in datasets.read_daily_sales(spark, out).collect()) == [dates[0], dates[2]]
+
+
+@pytest.mark.parametrize("target", [30_000, 10_000_000])
+def test_compaction_of_tiny_fragments(spark, folder, target):
+    # Made-up purchases: 14 days of 120 tiny files.
+    facts = spark.range(0, 84_000, numPartitions=120).selectExpr(
+        "id", "id % 977 AS customer_id", "CAST(id % 2500 AS DOUBLE) AS amount",
+        "timestamp_seconds(1704067200 + id * 13) AS event_ts", "date_add(DATE '2024-01-01', CAST(id % 14 AS INT)) AS day",
+    )
+    src, dst = f"{folder}/src", f"{folder}/dst"
+    facts.write.partitionBy("day").parquet(src)
+    out = datasets.compact_dataset(spark, src, dst, target_bytes=target)
+    assert_same_bag(out, facts)
+    assert len(day_folders(dst)) == 14
+    for d in day_folders(dst):
+        sizes = [os.path.getsize(f"{dst}/{d}/{f}") for f in data_files(f"{dst}/{d}")]
+        assert sum(s < target / 2 for s in sizes) <= 1 and max(sizes) < 1.6 * target
+        assert len(sizes) == 1 or sum(sizes) >= target
 
 
 def test_compact_files_with_two_partition_columns(spark, sf_tiny, folder):

@@ -40,7 +40,7 @@ def test_all_strategies_equal_and_null_never_matches(spark):
         joins.join_broadcast(fact, dim, "customer_id"),
         joins.join_broadcast(fact, dim, "customer_id", max_bytes=0),
         joins.join_broadcast(fact, dim, "customer_id", max_bytes=0, fallback="adaptive"),
-        joins.join_adaptive(fact, dim, "customer_id", skewed_partition_bytes="1b", skewed_partition_factor=1.0),
+        joins.join_adaptive(fact, dim, "customer_id"),
     ):
         assert_same_bag(got, expected)
     assert expected.count() == 46
@@ -67,7 +67,7 @@ def test_replication_row_law(spark):
 def test_hot_key_candidates_bound(spark):
     fact, _ = tables(spark)
     assert [r.customer_id for r in joins.hot_key_candidates(fact, "customer_id", 50.0).collect()] == [0]
-    assert joins.find_hot_keys(fact, "customer_id", 99.0) == []
+    assert joins.find_hot_keys(fact, "customer_id", 99.0) == {}
 
 
 def test_broadcast_bound_counts_strings(spark):
@@ -93,7 +93,7 @@ def test_heavy_hitters_on_many_partitions(spark):
     df = spark.range(0, 200_000, numPartitions=16).select(
         F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 5000).alias("k")
     )
-    got = {r.k: r.est_count for r in sketches.heavy_hitters(df, "k", 1.0, 0.1).collect()}
+    got = {r.k: r.est_count for r in sketches.heavy_hitters(df, "k", 1.0).collect()}
     exact = {r.k: r["count"] for r in df.groupBy("k").count().collect()}
     assert set(got) == {k for k, c in exact.items() if c * 100 >= 200_000}
     assert abs(got[7] - exact[7]) <= 200
@@ -108,28 +108,13 @@ def test_approx_distinct_within_five_percent(spark, sf_small):
         assert abs(approx[r.day].distinct_customers - r.d) <= 0.05 * r.d
 
 
-@pytest.mark.parametrize("k", [1, 3, 10])
-def test_proven_top_keys_equal_full_count(spark, sf_small, k):
-    purchases = read_table(spark, sf_small, "purchases")
-    assert_same_bag(
-        profile.top_keys_pct(purchases, "customer_id", k, method="auto"),
-        profile.top_keys_pct(purchases, "customer_id", k, method="full"),
-        ordered=True,
-    )
-    assert_same_bag(profile.hottest_key(purchases, "customer_id"), profile.hottest_key(purchases, "customer_id", "full"))
-
-
-def test_top_keys_on_flat_data_keep_ties(spark):
-    # Made-up flat keys with ties and NULLs: no key stands out, so the full count is used.
-    ids = spark.range(0, 30_000, numPartitions=6)
-    df = ids.select(F.when(F.col("id") % 997 == 0, F.lit(None)).otherwise(F.col("id") % 5000).cast("long").alias("k"))
-    assert_same_bag(profile.top_keys(df, "k", 10), profile.top_keys(df, "k", 10, method="full"), ordered=True)
-    skewed = ids.select(
-        F.when(F.col("id") % 4 == 0, F.lit(7)).when(F.col("id") % 997 == 0, F.lit(None)).otherwise(F.col("id") % 5000)
-        .cast("long")
-        .alias("k")
-    )
-    assert_same_bag(profile.top_keys(skewed, "k", 3), profile.top_keys(skewed, "k", 3, method="full"), ordered=True)
+def test_top_keys_keep_ties_in_order(spark):
+    # Made-up keys: 7 leads, NULL counts as a key, and ties go to the smaller key.
+    keys = [7] * 5 + [None] * 3 + [4, 2] * 2 + [9]
+    df = spark.createDataFrame([(k,) for k in keys], "k long")
+    assert [tuple(r) for r in profile.top_keys(df, "k", 4).collect()] == [(7, 5), (None, 3), (2, 2), (4, 2)]
+    assert [tuple(r) for r in profile.top_keys_pct(df, "k", 2).collect()] == [(7, 5, 38.46), (None, 3, 23.08)]
+    assert [tuple(r) for r in profile.hottest_key(df, "k").collect()] == [(7, 5, 38.46, 13)]
 
 
 def test_unmatched_keys_both_plans(spark, sf_small):

@@ -46,13 +46,13 @@ def test_small_partition_boundary(spark):
 
 def test_compaction_plan_batches(spark, sf_small):
     files = layout.data_files(read_table(spark, sf_small, "file_listing"), ROOT)
-    plan = layout.compaction_plan(files, target_bytes=20_000, max_files_per_group=7)
+    plan = layout.compaction_plan(files, target_bytes=200_000)
     small = files.where((F.col("length") < layout.SMALL_FILE_BYTES) & F.col("day").isNotNull())
-    assert plan.count() == small.count()
-    batches = plan.groupBy("day", "batch").agg(F.sum("length").alias("b"), F.count(F.lit(1)).alias("n"), F.max("length").alias("m"))
-    for r in batches.collect():
-        assert r.b - r.m < 20_000
-    assert plan.where("batch_files < 1 OR batch_bytes < length").count() == 0
+    assert plan.select("path").distinct().count() == plan.count() == small.count()
+    days = plan.groupBy("day").agg(F.sum("length").alias("bytes"), F.max("batch").alias("last")).collect()
+    assert all(r.last < max(1, -(-r.bytes // 200_000)) for r in days)
+    batches = plan.groupBy("day", "batch", "batch_files", "batch_bytes").agg(F.sum("length").alias("b"), F.count(F.lit(1)).alias("n"))
+    assert all((r.b, r.n) == (r.batch_bytes, r.batch_files) for r in batches.collect())
 
 
 def bfs_reach(edges):

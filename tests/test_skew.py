@@ -1,5 +1,6 @@
 """Skew handling measured as rows per join task, not as time."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from saltmarsh.operators import joins, sales
@@ -27,16 +28,23 @@ def largest_task(df):
     return max(r["count"] for r in per_task.collect())
 
 
-def test_salting_spreads_the_hot_key(spark):
+@pytest.fixture
+def shuffle_joins(spark):
+    """Joins shuffle both sides, and nothing is planned anew while they run."""
+    wanted = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    saved = {k: spark.conf.get(k) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in saved.items():
+        spark.conf.set(k, v)
+
+
+def test_salting_spreads_the_hot_key(spark, shuffle_joins):
     fact, dim = skewed(spark)
-    before = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        plain = fact.join(dim.hint("shuffle_hash"), "customer_id", "left")
-        salted = joins.join_salted(fact, dim, "customer_id", hot_keys=[0], n=16)
-        plain_max, salted_max = largest_task(plain), largest_task(salted)
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", before)
+    plain = joins.join_left(fact, dim, "customer_id")
+    salted = joins.join_salted(fact, dim, "customer_id", hot_keys=[0], n=16)
+    plain_max, salted_max = largest_task(plain), largest_task(salted)
     assert plain_max >= 20_000
     assert salted_max < plain_max / 2
 
@@ -52,7 +60,9 @@ def test_adaptive_join_splits_the_hot_partition(spark):
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        joined = joins.join_adaptive(fact, dim, "customer_id", skewed_partition_bytes="16k", skewed_partition_factor=2.0)
+        spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+        spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2.0")
+        joined = joins.join_adaptive(fact, dim, "customer_id")
         adaptive_max = largest_task(joined)
     finally:
         for k, v in saved.items():
@@ -77,7 +87,7 @@ def test_preaggregation_removes_the_hot_key_before_the_join(spark, capsys):
     assert first_agg > join  # printed bottom-up: the partial aggregate sits below the join
 
 
-def test_auto_salts_follow_each_keys_share(spark):
+def test_auto_salts_follow_each_keys_share(spark, shuffle_joins):
     fact, dim = skewed(spark)
     salts = joins.salts_per_key(fact, "customer_id", 1.0, tasks=64)
     assert salts[0] == 43 and all(v <= 2 for k, v in salts.items() if k != 0)
@@ -86,8 +96,7 @@ def test_auto_salts_follow_each_keys_share(spark):
     from tests.helpers import assert_same_bag
 
     assert_same_bag(got, expected)
-    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",)}
     spark.conf.set("spark.sql.shuffle.partitions", "64")
     try:
         auto_max = largest_task(joins.join_salted(fact, dim, "customer_id", n="auto"))
@@ -98,23 +107,10 @@ def test_auto_salts_follow_each_keys_share(spark):
     assert auto_max < fixed_max and auto_max < 20_000 / 4
 
 
-def test_skew_report_matches_real_partitions(spark, sf_small):
-    from saltmarsh.operators import skew
-    from saltmarsh.sources.lake import read_table
-
-    purchases = read_table(spark, sf_small, "purchases")
-    report = {r.strategy: r for r in skew.join_skew_report(purchases, "customer_id", 16, partitions=32).collect()}
-    total = purchases.count()
-    assert all(r.rows == total for r in report.values())
-    assert report["salted_16"].max_rows < report["plain_shuffle"].max_rows
-    assert report["salted_auto"].max_rows < report["plain_shuffle"].max_rows
-    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.shuffle.partitions", "32")
-    try:
-        shuffled = purchases.repartition("customer_id")
-        real = max(r["count"] for r in shuffled.groupBy(F.spark_partition_id()).count().collect())
-    finally:
-        for k, v in saved.items():
-            spark.conf.set(k, v)
-    assert real == report["plain_shuffle"].max_rows
+def test_null_keys_are_spread_over_the_tasks(spark, shuffle_joins):
+    fact, dim = skewed(spark)
+    fact = fact.withColumn("customer_id", F.when(F.col("id") % 10 > 2, F.col("id") % 997))
+    for n in (16, "auto"):
+        joined = joins.join_salted(fact, dim, "customer_id", n=n)
+        assert largest_task(joined) < 60_000 / 8 * 1.5
+        assert joined.count() == 60_000

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from saltmarsh.operators import profile, runs, transforms
+from saltmarsh.operators import profile, runs
 from saltmarsh.plans.runlog import recorded_run
 from saltmarsh.sources import lake, sinks, synth
 from saltmarsh.sources.inventory import scan_file_inventory
@@ -88,16 +88,6 @@ def test_run_records(spark):
     assert len(got["a_baseline"].run_id) == 36
 
 
-def test_transforms(spark):
-    df = spark.createDataFrame([(1, "x"), (2, None)], "a long, b string")
-    out = transforms.project(df, ["a", "b"], {"b": "label"}, {"c": F.col("a") * 2, "k": F.lit(1)}, ["k"])
-    assert out.columns == ["a", "label", "c"]
-    both = transforms.union_by_name(df, df.select("b", "a"))
-    assert both.count() == 4
-    for mode in ("memory_and_disk", "disk_only", "checkpoint"):
-        assert_same_bag(transforms.materialize(df, mode), df)
-
-
 def test_preview_orders_and_limits(spark):
     df = spark.createDataFrame([(2, "b"), (None, "a"), (1, None), (1, "a")], "k long, s string")
     got = [tuple(r) for r in profile.preview(df, 3, ["k", "s"]).collect()]
