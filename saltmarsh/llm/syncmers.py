@@ -1,9 +1,11 @@
 """Document fingerprints from closed syncmers.
 
-A run of five words is an anchor when, of the four word pairs inside it, the
-one with the smallest hash comes first or last. Whether a run is an anchor
-depends on its own words only, so an edit elsewhere never moves it. The 64
-smallest anchor hashes are the document's fingerprint.
+A run of ten characters is an anchor when, of the four runs of seven inside
+it, the one with the smallest hash comes first or last. Whether a run is an
+anchor depends on its own characters only, so an edit elsewhere never moves it,
+and any twelve characters in a row hold at least one, so short texts keep anchors
+where they are not edited. The 64 smallest anchor hashes are the document's
+fingerprint.
 """
 
 from __future__ import annotations
@@ -11,41 +13,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RUN = 5
+RUN = 10
+INNER = 7
 KEPT = 64
 
 
 def with_anchors(docs: DataFrame, text: str = "text", out: str = "anchors") -> DataFrame:
     """Add ``out``: the closed syncmers of ``text`` as an array of (``place``, ``hash``).
 
-    ``place`` is the number of the anchor's first word and ``hash`` has 32
-    bits. Null texts count as empty. A text of fewer than five words, or
-    without any anchor, has one anchor for the whole text.
+    ``place`` is the number of the anchor's first character and ``hash`` has 32
+    bits. Null texts count as empty. A text of fewer than ten characters has
+    one anchor for the whole text.
     """
-    words = F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+")
-    hashed = docs.withColumn("__words", F.transform(words, lambda w: F.xxhash64(w)))
-    nth = lambda name, i: F.get(F.col(name), i)
-    paired = hashed.withColumn("__pairs", F.transform("__words", lambda h, i: F.xxhash64(h, nth("__words", i + 1))))
+    body = F.coalesce(F.col(text), F.lit(""))
+    inner = F.regexp_extract_all(body, F.lit(f"(?s)(?=(.{{{INNER}}}))."), F.lit(1))
+    hashed = docs.withColumn("__inner", F.transform(inner, lambda x: F.xxhash64(x)))
+    nth = lambda i: F.get(F.col("__inner"), i)
 
     def anchor(first: Column, i: Column) -> Column:
-        last = nth("__pairs", i + RUN - 2)
-        inner = F.least(nth("__pairs", i + 1), nth("__pairs", i + 2))
-        low = F.xxhash64(first, nth("__words", i + 2), last).bitwiseAND(F.lit(0xFFFFFFFF))
-        inside = i + RUN <= F.size("__words")
-        return F.when(inside & (F.least(first, last) <= inner), F.struct(i.alias("place"), low.alias("hash")))
-
-    found = F.filter(F.transform("__pairs", anchor), lambda x: x.isNotNull())
-    whole = F.struct(F.lit(0).alias("place"), F.xxhash64("__words").bitwiseAND(F.lit(0xFFFFFFFF)).alias("hash"))
+        last = nth(i + RUN - INNER)
+        between = F.least(*[nth(i + j) for j in range(1, RUN - INNER)])
+        # The first and the last inner run cover all characters.
+        low = F.xxhash64(first, last).bitwiseAND(F.lit(0xFFFFFFFF))
+        return F.when(last.isNotNull() & (F.least(first, last) <= between), F.struct(i.alias("place"), low.alias("hash")))
+
+    found = F.filter(F.transform("__inner", anchor), lambda x: x.isNotNull())
+    whole = F.struct(F.lit(0).alias("place"), F.xxhash64(body).bitwiseAND(F.lit(0xFFFFFFFF)).alias("hash"))
+    # The text is read before ``out``, which may replace it.
     return (
-        paired.withColumn(out, found)
-        .withColumn(out, F.when(F.size(out) > 0, F.col(out)).otherwise(F.array(whole)))
-        .drop("__words", "__pairs")
+        hashed.withColumn("__whole", F.array(whole))
+        .withColumn(out, found)
+        .withColumn(out, F.when(F.size(out) > 0, F.col(out)).otherwise(F.col("__whole")))
+        .drop("__inner", "__whole")
     )
 
 
 def sketch(anchors: Column) -> Column:
     """The smallest distinct anchor hashes, in order."""
-    return F.slice(F.array_sort(F.array_distinct(anchors["hash"])), 1, KEPT)
+    return F.slice(F.sort_array(F.array_distinct(anchors["hash"])), 1, KEPT)
 
 
 def as_text(sketched: Column) -> Column:

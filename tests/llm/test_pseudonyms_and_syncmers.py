@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from saltmarsh.llm.pseudonyms import permuted, pseudonymise
-from saltmarsh.llm.syncmers import RUN, likeness, sketch, with_anchors
+from saltmarsh.llm.syncmers import INNER, RUN, likeness, sketch, with_anchors
 from tests.llm.corpus import frame, odd_rows, words
 
 # All personal data below is made up for these tests.
@@ -86,14 +86,32 @@ def anchors(spark, texts):
     return {r.doc_id: [tuple(a) for a in r.anchors] for r in with_anchors(docs).collect()}
 
 
-def test_anchors_depend_on_their_own_words_only(spark):
-    middle = words(200, 3)
-    found = anchors(spark, [middle, "one two three " + middle + " four"])
-    moved = {(p - 3, h) for p, h in found[1]}
+def test_anchors_depend_on_their_own_characters_only(spark):
+    middle = words(200, 3) + "é𝄞\n" * 9
+    before = "one 𝄞 three "
+    found = anchors(spark, [middle, before + middle + " four"])
+    moved = {(p - len(before), h) for p, h in found[1]}
     assert set(found[0]) <= moved
-    assert len(moved - set(found[0])) <= 2 * RUN
-    # Of four random pairs, the smallest is at an edge half of the time.
-    assert len(found[0]) == pytest.approx(100, abs=25)
+    assert all(p < 0 or p > len(middle) - RUN for p, _ in moved - set(found[0]))
+    # Of four random runs, the smallest is at an edge half of the time.
+    assert len(found[0]) == pytest.approx(len(middle) / 2, rel=0.15)
+    places = [-1, *(p for p, _ in found[0]), len(middle) - RUN + 1]
+    assert all(b - a <= RUN - INNER for a, b in zip(places, places[1:]))
+
+
+def test_short_texts_stay_like_their_edited_version(spark):
+    rows = []
+    for n in range(5, 21):
+        for seed in range(10):
+            text, following = words(n, 100 * n + seed, 10_000), words(n, -100 * n - seed - 1, 10_000)
+            half = len(text) // 2
+            rows.append((text, text[: len(text) - half] + following[:half], following))
+    docs = spark.createDataFrame(rows, "text string, edited string, following string")
+    for name in docs.columns:
+        docs = with_anchors(docs, name, name)
+    own, edited, following = (sketch(F.col(c)) for c in docs.columns)
+    got = docs.select(likeness(own, edited).alias("near_edited"), likeness(own, following).alias("near_next")).collect()
+    assert len(got) == len(rows) and all(r.near_edited > r.near_next for r in got)
 
 
 def test_likeness_follows_the_shared_part(spark):
