@@ -4,6 +4,7 @@ Block hashes (``repeats``) settle most of a corpus. Where a copied string
 begins or ends inside a block, the windows of a short stretch of bytes (a cell)
 share a core, and only the few bytes left and right of the core decide which of
 them are copies. A suffix array over these edges brings equal windows together.
+Where very many cells share a core, Spark counts the windows' hashes instead.
 
 The suffix array is built by grouping: suffixes are first put in groups of
 equal Lyndon prefix, then each group's order is emitted. Groups are processed
@@ -25,11 +26,14 @@ from pyspark.sql import functions as F
 from saltmarsh.llm import repeats
 from saltmarsh.llm.blocks import Prefixes
 from saltmarsh.llm.storage import documents, stored
+from saltmarsh.operators.joins import broadcast_size_bound
 
 WINDOW = 400
 SEED = 24
 # Windows in a cell.
 CELL = 16
+# Most cells that one suffix array compares; bounds the memory of a task.
+GROUP = 4096
 
 _BYTES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -189,13 +193,31 @@ def edge_windows(cells: DataFrame, cell: int) -> DataFrame:
 
     # Every window holds the last left byte or is the last window, which holds the whole right edge. Cells that differ
     # there are told apart before they meet in a task.
-    last_left = F.when(F.length("left") > 0, F.expr("hex(right(left, 1))"))
+    last_left = F.when(F.length("left") > 0, F.hex(F.substring("left", -1, 1)))
     own = cells.select("part", last_left.alias("middle"), "id", "sum", "held", "left", "right").where("middle IS NOT NULL")
     ends = cells.where(F.length("right") == cell - 1).select(
         "part", F.hex("right").alias("middle"), "id", "sum", "held", F.lit(b"").alias("left"), "right"
     )
-    rows = own.unionAll(ends).repartition("part", "middle").sortWithinPartitions("part", "middle")
-    return rows.mapInArrow(repeats._in_larger_batches(run), f"id {repeats.id_type(cells)}, sum long, first long, last long")
+    rows, group = own.unionAll(ends), ["part", "middle"]
+    large = stored(rows.groupBy(group).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > GROUP).select(group), "large-groups")
+    if broadcast_size_bound(large) <= repeats.MAX_BROADCAST_BYTES:
+        large = F.broadcast(large)
+    small = rows.join(large, group, "left_anti").repartition(*group).sortWithinPartitions(*group)
+    found = small.mapInArrow(repeats._in_larger_batches(run), f"id {repeats.id_type(cells)}, sum long, first long, last long")
+    return found.unionAll(counted_windows(rows.join(large, group, "left_semi"), cell))
+
+
+def counted_windows(cells: DataFrame, cell: int) -> DataFrame:
+    """The same as ``edge_windows`` for groups of any size: equal windows are counted by the hash of their edges."""
+    number = F.explode(F.sequence(cell - 1 - F.length("left"), F.length("right"))).alias("number")
+    n_left = cell - 1 - F.col("number")
+    edges = F.xxhash64("middle", "number", F.substring("left", -n_left, n_left), F.substring("right", F.lit(1), F.col("number")))
+    first = (F.col("held") + F.col("number")).alias("first")
+    windows = stored(cells.select("*", number).select("part", edges.alias("edges"), "id", "sum", first), "edge-windows")
+    # Stored, so that Spark can split a window that is very common over several tasks of the join.
+    counts = windows.groupBy("part", "edges").agg(F.count(F.lit(1)).alias("n"))
+    again = stored(counts.where("n > 1").select("part", "edges"), "edges-again")
+    return windows.join(again, ["part", "edges"]).select("id", "sum", "first", F.col("first").alias("last"))
 
 
 def repeated_strings(docs: DataFrame, window: int = WINDOW, seed: int = SEED, cell: int = CELL) -> DataFrame:

@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from saltmarsh.llm import suffixes
 from saltmarsh.llm.passages import remove_passages
 from saltmarsh.llm.suffixes import remove_strings, suffix_array
 from tests.llm.corpus import frame, odd_rows, words
@@ -72,6 +73,24 @@ def test_strings_match_brute_force(spark, window):
     assert got == expected
 
 
+def test_no_task_compares_all_cells_of_a_common_string(spark, monkeypatch):
+    compare, most = suffixes.equal_windows, 4
+
+    def bounded(edges, cell):
+        assert len(edges) <= most
+        return compare(edges, cell)
+
+    monkeypatch.setattr(suffixes, "equal_windows", bounded)
+    monkeypatch.setattr(suffixes, "GROUP", most, raising=False)
+    shared, rng = words(40, 77), random.Random(4)
+    edge = lambda: "".join(rng.choice("abé©") for _ in range(rng.randrange(30)))
+    texts = [edge() + shared + edge() for _ in range(150)]
+    raw = [t.encode() for t in texts]
+    rows = [(i, t, None, None, None) for i, t in enumerate(texts)]
+    got = {r.doc_id: r.spans for r in remove_strings(frame(spark, rows), window=90).collect()}
+    assert [got[i] for i in range(len(texts))] == copied_runs(raw, 90)
+
+
 def test_nothing_comes_of_an_empty_table(spark):
     assert remove_passages(frame(spark, [])).count() == 0
     assert remove_strings(frame(spark, [])).count() == 0
