@@ -14,10 +14,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltmarsh.llm.components import connected_components
+from saltmarsh.llm.exact import rows_of
 from saltmarsh.llm.storage import documents, stored
 
 SHINGLE = 4
@@ -172,12 +173,16 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest key, with all its columns."""
-    found = near_duplicates(docs, key, text)
-    kept = found.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("__id")).distinct()
-    once = Window.partitionBy(key).orderBy(F.xxhash64(text))
-    rows = docs.join(kept, F.col(key).eqNullSafe(F.col("__id")), "left_semi").withColumn("__once", F.row_number().over(once))
-    return rows.where("__once = 1").drop("__once")
+    """One document of each near-duplicate group, with all its columns: the one with the smallest key, nulls last.
+
+    Keys may be null or repeated: the text's digest tells apart documents with
+    the same key, and of these the smallest digest stays.
+    """
+    digest = F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+    row = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("id"), digest.alias("digest"))
+    found = near_duplicates(docs.select(row.alias("row"), F.col(text).alias("text")), "row", "text")
+    kept = found.where("row = component_id").select(F.col("row.id").alias("__id"), F.col("row.digest").alias("__digest"))
+    return rows_of(docs.withColumn("__sum", digest), kept, key, "__digest", "__sum")
 
 
 def link_near_documents(spark: SparkSession, root: str) -> DataFrame:

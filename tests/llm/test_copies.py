@@ -85,6 +85,18 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_different_texts_stay_under_null_and_repeated_keys(spark):
+    a, b, c, d, e = (words(200, 50 + i) for i in range(5))
+    texts = [(None, a), (None, b), (None, b), (7, c), (7, d), (7, c + " end"), (None, d), (8, e), (None, e)]
+    rows = [(i, t, None, None, None) for i, t in texts]
+    bits = {t: simhash_by_hand(t) for _, t in texts}
+    assert (bits[c] ^ bits[c + " end"]).bit_count() <= 4
+    kept = [(r.doc_id, r.text) for r in drop_near_duplicates(frame(spark, rows)).collect()]
+    near_c = [x for x in kept if x[1].startswith(c)]
+    assert len(near_c) == 1 and near_c[0][0] == 7
+    assert sorted((x for x in kept if x not in near_c), key=str) == sorted([(None, a), (None, b), (7, d), (8, e)], key=str)
+
+
 def test_fingerprint_counts_long_texts_in_blocks(monkeypatch):
     text = words(1000, 9)
     whole = fingerprint(text)
