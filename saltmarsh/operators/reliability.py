@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from saltmarsh.functions.numbers import safe_ratio
 from saltmarsh.functions.time import MICROS_PER_HOUR, due_at, parse_utc_text, seconds_between
-from saltmarsh.operators.runs import succeeded
+from saltmarsh.operators.quantiles import DEFAULT_MAX_GROUP_VALUES, exact_percentiles
+from saltmarsh.operators.runs import succeeded, successful_runs
 
 # Service targets used when a job has no target row or a NULL target:
 # p95 runtime of successful runs in seconds, success share, on-time share,
@@ -105,17 +106,23 @@ def freshness_rate(loads: DataFrame) -> DataFrame:
     )
 
 
-def slo_breaches(runs: DataFrame, loads: DataFrame, targets: DataFrame) -> DataFrame:
+def slo_breaches(
+    runs: DataFrame, loads: DataFrame, targets: DataFrame, max_group_values: int = DEFAULT_MAX_GROUP_VALUES
+) -> DataFrame:
     """Per job in the run log: p95 runtime, success rate, on-time rate and MTTR
     against its targets (defaults where missing), with one flag per breach.
 
     A flag whose measure is NULL is false; ``any_breach`` is their OR. All
-    inputs are first reduced to one row per job, so the joins are small.
+    inputs are first reduced to one row per job, so the joins are small. A job
+    with more than ``max_group_values`` runs gets its p95 by distributed rank
+    selection (see ``operators.quantiles``).
     """
     jobs = runs.groupBy("model_name").agg(
-        F.percentile(F.when(succeeded(), F.col("duration_seconds")), 0.95).alias("p95_s"),
-        safe_ratio(F.count_if(succeeded()), F.count(F.lit(1))).alias("success_rate"),
+        safe_ratio(F.count_if(succeeded()), F.count(F.lit(1))).alias("success_rate")
     )
+    p95 = exact_percentiles(successful_runs(runs), ["model_name"], "duration_seconds", {"p95_s": 0.95}, max_group_values)
+    p95 = p95.withColumnRenamed("model_name", "__job")
+    jobs = jobs.join(p95, F.col("model_name").eqNullSafe(F.col("__job")), "left").drop("__job")
     fresh = freshness_rate(loads).select("model_name", "on_time_rate")
     recover = mttr(runs).select("model_name", "mttr_minutes")
     tgt = targets.select("model_name", *DEFAULT_TARGETS)

@@ -33,6 +33,8 @@ def test_breaches_by_hand(spark):
         "model_name string, max_p95_seconds double, min_success_rate double, min_on_time_rate double, max_mttr_minutes double",
     )
     got = {r.model_name: r for r in reliability.slo_breaches(log, loads, targets).collect()}
+    ranked = reliability.slo_breaches(log, loads, targets, max_group_values=1).collect()
+    assert {r.model_name: r for r in ranked} == got
     a, b = got["a"], got["b"]
     assert (round(a.p95_s, 6), round(a.success_rate, 6), a.on_time_rate, a.mttr_minutes) == (290.0, 0.666667, 1.0, 60.0)
     assert (a.p95_breach, a.success_breach, a.freshness_breach, a.mttr_breach, a.any_breach) == (False, False, False, True, True)
