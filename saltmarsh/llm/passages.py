@@ -1,10 +1,10 @@
-"""Repeated passages by relative Lempel-Ziv parsing.
+"""Repeated passages by hashes of blocks and windows.
 
-Every document is parsed against an index of all blocks of all documents. A
-factor grows block by block, greedily, for as long as whole blocks are copies
-of indexed ones. Where it stops, the windows across its boundary are looked up
-one by one, because the copied words may reach into the next block. Factors of
-at least ``window`` words are duplicate spans.
+Documents are cut into content-defined blocks of words (``repeats``). Blocks
+that occur again as a whole are copies. Where a copied passage begins or ends
+inside a block, the block's windows are looked up one by one, because the
+copied words may reach into it. Runs of copied windows that touch or overlap
+are merged into duplicate spans.
 """
 
 from __future__ import annotations
