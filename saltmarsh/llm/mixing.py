@@ -96,10 +96,12 @@ def mix_sources(
     # Uniform in (0, 1): 52 bits of a hash, at the middle of their interval.
     draw = (F.shiftrightunsigned(F.xxhash64(F.col(key), F.col("size"), F.lit(seed)), 12) + 0.5) / float(1 << 52)
     rank = F.when(F.col("odds") > 0, draw / (1 - draw) / F.col("odds"))
+    # Copies of documents without a rank are known already; they come last, spread over as many buckets.
+    unranked = RANK_BUCKETS + F.pmod(F.xxhash64(F.col(key), F.col("size")), F.lit(RANK_BUCKETS))
     ranked = (
         with_source(chances, certain)
         .withColumn("rank", rank)
-        .withColumn(BUCKET, F.coalesce(F.floor(F.col("rank") / (1 + F.col("rank")) * RANK_BUCKETS), F.lit(RANK_BUCKETS)))
+        .withColumn(BUCKET, F.coalesce(F.floor(F.col("rank") / (1 + F.col("rank")) * RANK_BUCKETS), unranked))
         .withColumn("__source", F.xxhash64("source", F.col("source").isNull()))
     )
     order = [F.col("rank").asc_nulls_last(), F.col(key), F.col("size")]

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from saltmarsh.llm import mixing
 from saltmarsh.llm.mixing import mix_sources, source_targets, word_count
 from saltmarsh.llm.sharding import assign_shards, jump_shard
 from tests.llm.corpus import frame, odd_rows
@@ -88,3 +89,11 @@ def test_mix_of_odd_rows(spark):
     counted = {r[0]: len(re.findall(r"[^\x20\x09-\x0D]+", r[1] or "")) for r in odd_rows()}
     assert all(r.size == counted[r.doc_id] for r in rows)
     assert mix_sources(frame(spark, []).withColumn("size", F.lit(1))).count() == 0
+
+
+def test_documents_without_a_rank_are_spread_over_buckets(spark, monkeypatch):
+    seen, place = [], mixing.with_running_total
+    monkeypatch.setattr(mixing, "with_running_total", lambda rows, *a: seen.append(rows) or place(rows, *a))
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat('s', id % 3) AS source", "10L AS size")
+    assert mixing.mix_sources(docs).where("copies = 2").count() >= 1000
+    assert max(r["count"] for r in seen[0].groupBy("source", mixing.BUCKET).count().collect()) < 50
