@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saltmarsh.llm.storage import documents
+from saltmarsh.llm.storage import documents, stored
 from saltmarsh.sources.lake import read_table
 
 # The filters of ``text_failures``, in the order of their bits; the last one marks copies.
@@ -92,6 +92,7 @@ def failure_cells(rows: DataFrame, labels: DataFrame, key: str = "doc_id") -> Da
     kinds = seen.groupBy("digest", "part", "mask", "good", "toxic").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("last", "key")).alias("key")
     )
+    kinds = stored(kinds, "kinds")
     firsts = kinds.groupBy("digest").agg(
         F.min(F.struct("key", "part", "mask", "good", "toxic")).alias("first"),
     )
