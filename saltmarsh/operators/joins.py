@@ -185,7 +185,8 @@ def join_salted(
     salted_fact = salted_fact.withColumn(SALT, F.when(F.col(key).isNull(), spread).otherwise(F.col(SALT)))
     # Adds 0. Without hot keys the dimension's salt is a constant, and Spark would leave it out of the shuffle.
     salted_dim = salted_dim.withColumn(SALT, F.col(SALT) + F.pmod(F.hash(key), F.lit(1)))
-    joined = salted_fact.join(salted_dim, [key, SALT], "left")
+    # Without the hint Spark would send a small dimension to every task, and the salts would do nothing.
+    joined = salted_fact.join(salted_dim.hint("merge"), [key, SALT], "left")
     return joined.select(*_enriched_order(fact, dim, key))
 
 

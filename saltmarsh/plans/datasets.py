@@ -12,13 +12,14 @@ from pyspark.sql.types import StructType
 
 from saltmarsh.operators import joins, quality, sales
 from saltmarsh.operators.sales import daily_sales_sql
-from saltmarsh.operators.layout import TARGET_FILE_BYTES
+from saltmarsh.operators.layout import SMALL_FILE_BYTES, TARGET_FILE_BYTES
 from saltmarsh.plans.daily import read_daily_sales
 from saltmarsh.session import cut_lineage, scratch_path
 from saltmarsh.sources import schemas
 from saltmarsh.sources.inventory import scan_file_inventory
 from saltmarsh.sources.lake import scan_parquet
 from saltmarsh.sources.sinks import overwrite_partitions, write_partitioned
+from saltmarsh.functions.text import partition_value
 from saltmarsh.functions.time import MICROS_PER_DAY
 
 
@@ -111,6 +112,60 @@ def event_time_within(lo: str, hi: str, ts: str = "event_ts"):
     return (F.col(ts) >= micros(start)) & (F.col(ts) < micros(stop))
 
 
+# Partition folder of a data file below the dataset's root, such as "/day=2025-10-01".
+_FOLDER = r"((?:/[^/=]+=[^/]*)+)/[^/]*$"
+
+
+def folder_files(spark: SparkSession, path: str) -> DataFrame:
+    """``folder``, ``files`` and ``bytes`` of every partition folder that holds Parquet files."""
+    folder = F.regexp_extract("path", _FOLDER, 1)
+    return scan_file_inventory(spark, path).groupBy(folder.alias("folder")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")
+    )
+
+
+def write_in_files(source: DataFrame, files: DataFrame, dst: str, cols: Sequence[str], dynamic: bool) -> None:
+    """Write rows that were read from partition folders into a set number of files per folder.
+
+    ``files`` has the wanted number of ``files`` per ``folder``; rows of other
+    folders are left out. Every file is written by a task of its own, and the
+    hash of a row picks its file. ``dynamic=True`` replaces only these folders
+    at ``dst`` and keeps all others.
+    """
+    before = Window.orderBy("folder").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.coalesce(F.sum("files").over(before), F.lit(0))
+    plan = cut_lineage(files.select(F.col("folder").alias("__folder"), F.col("files").alias("__files"), first.alias("__first")))
+    total = plan.agg(F.sum("__files")).first()[0] or 1
+    if joins.broadcast_size_bound(plan) <= joins.DEFAULT_MAX_BROADCAST_BYTES:
+        plan = F.broadcast(plan)
+    # Files are matched to rows by folder, which also tells null partitions apart.
+    placed = source.withColumn("__folder", F.regexp_extract(F.col("_metadata.file_path"), _FOLDER, 1)).join(plan, "__folder")
+    number = F.col("__first") + F.pmod(F.xxhash64(*source.columns), F.col("__files"))
+    shaped = placed.repartitionById(int(total), number.cast("int")).select(*source.columns)
+    mode = "dynamic" if dynamic else "static"
+    shaped.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*cols).parquet(dst)
+
+
+def merge_files(source: DataFrame, sizes: DataFrame, dst: str, cols: Sequence[str], target_bytes: int) -> None:
+    """Write partition folders to ``dst`` anew, in files of about ``target_bytes``.
+
+    ``source`` was read from the folders in ``sizes`` (see ``folder_files``). A
+    folder of B bytes gets B / target files, rounded and at least one. Merged
+    rows compress better than fragments, so where the files come out much
+    smaller than the target, that folder alone is written again, now by its
+    measured size. Each time it gets fewer files, so this ends.
+    """
+    files = F.greatest(F.lit(1), F.round(F.col("bytes") / target_bytes)).cast("long")
+    again = False
+    while True:
+        write_in_files(source, sizes.select("folder", files.alias("files")), dst, cols, dynamic=again)
+        written = folder_files(source.sparkSession, dst)
+        small = (F.col("files") > 1) & (F.col("bytes") / F.col("files") < 0.6 * target_bytes)
+        sizes, again = cut_lineage(written.where(small)), True
+        if sizes.isEmpty():
+            return
+
+
 def compact_files(
     spark: SparkSession,
     src: str,
@@ -121,35 +176,76 @@ def compact_files(
 ) -> DataFrame:
     """Rewrite a fragmented dataset partitioned by ``cols`` into files of about ``target_bytes``.
 
-    Merged files compress better than fragments, so the rows are first merged
-    in the shared scratch folder, where each partition's real size is read from
-    its files. A partition of B bytes is then written as B / target files,
-    rounded and at least one, each by a task of its own; the hash of a row
-    picks its file. Rows and values are unchanged; ``src`` is only read.
-    Returns the compacted dataset as read back.
+    Rows and values are unchanged; ``src`` is only read, and ``dst`` is
+    replaced. Returns the compacted dataset as read back.
     """
     if dst.rstrip("/") == src.rstrip("/"):
         raise ValueError("compaction must write to a different path than its source")
-    cols = list(cols)
-    merged = scratch_path(spark, "merged")
-    original = scan_parquet(spark, src, schema)
-    write_partitioned(original, merged, cols, layout="rebalance")
-    # Files are matched to rows by folder, which also tells null partitions apart.
-    folder = F.regexp_extract("path", r"((?:/[^/=]+=[^/]*)+)/[^/]*$", 1)
-    sizes = scan_file_inventory(spark, merged).groupBy(folder.alias("__folder")).agg(F.sum("length").alias("__bytes"))
-    before = Window.orderBy("__folder").rowsBetween(Window.unboundedPreceding, -1)
-    files = F.greatest(F.lit(1), F.round(F.col("__bytes") / target_bytes)).cast("long")
-    plan = sizes.select("__folder", files.alias("__files")).withColumn("__first", F.coalesce(F.sum("__files").over(before), F.lit(0)))
-    plan = cut_lineage(plan)
-    total = plan.agg(F.sum("__files")).first()[0] or 1
-    if joins.broadcast_size_bound(plan) <= joins.DEFAULT_MAX_BROADCAST_BYTES:
-        plan = F.broadcast(plan)
-    own_folder = F.regexp_extract(F.col("_metadata.file_path"), r"((?:/[^/=]+=[^/]*)+)/[^/]*$", 1)
-    placed = scan_parquet(spark, merged, original.schema).withColumn("__folder", own_folder).join(plan, "__folder", "left")
-    number = F.coalesce("__first", F.lit(0)) + F.pmod(F.xxhash64(*original.columns), F.coalesce("__files", F.lit(1)))
-    shaped = placed.repartitionById(int(total), number.cast("int")).select(*original.columns)
-    shaped.write.mode("overwrite").partitionBy(*cols).parquet(dst)
-    return scan_parquet(spark, dst, schema).select(*original.columns)
+    source = scan_parquet(spark, src, schema)
+    merge_files(source, folder_files(spark, src), dst, list(cols), target_bytes)
+    return scan_parquet(spark, dst, schema).select(*source.columns)
+
+
+def unequal_partitions(a: DataFrame, b: DataFrame, part: str) -> DataFrame:
+    """Values of ``part`` whose rows are not the same bag in ``a`` and ``b``.
+
+    Bags are compared by their number of rows and the sums of two 64-bit hashes
+    of each row, so nothing but one line per task and partition is shuffled.
+    """
+    cols = sorted(c for c in a.columns if c != part)
+    missing = [F.col(c).isNull() for c in cols]
+
+    def signed(df: DataFrame, sign: int) -> DataFrame:
+        hashes = [F.xxhash64(F.lit(seed), *cols, *missing).cast("decimal(20,0)") * sign for seed in (1, 2)]
+        return df.select(part, F.lit(sign).alias("n"), hashes[0].alias("h1"), hashes[1].alias("h2"))
+
+    sums = signed(a, 1).unionAll(signed(b, -1)).groupBy(part).agg(*[F.sum(c).alias(c) for c in ("n", "h1", "h2")])
+    return sums.where("n != 0 OR h1 != 0 OR h2 != 0").select(part)
+
+
+def repair_small_files(
+    spark: SparkSession,
+    path: str,
+    part: str = "day",
+    small_bytes: int = SMALL_FILE_BYTES,
+    target_bytes: int = TARGET_FILE_BYTES,
+    schema: StructType = schemas.PURCHASES,
+) -> DataFrame:
+    """Rewrite the fragmented partitions of a dataset in place; all others keep their files.
+
+    A partition is fragmented when it has several files of less than
+    ``small_bytes`` on average. Its rows are merged in the shared scratch folder
+    and compared with the dataset's as bags; on any difference an error is
+    raised and nothing is replaced. A run that stops before the last step leaves
+    the dataset as it was. Returns one row per partition: ``part``, ``rows``,
+    ``files_before``, ``bytes_before``, ``files_after``, ``bytes_after`` and
+    ``repaired``.
+    """
+    before = cut_lineage(folder_files(spark, path))
+    fragmented = before.where((F.col("files") > 1) & (F.col("bytes") / F.col("files") < small_bytes))
+    # One value per partition folder, so the list is as short as the folder listing.
+    values = [r[0] for r in fragmented.select(partition_value("folder", part)).collect()]
+    if values:
+        rows = scan_parquet(spark, path, schema).where(F.col(part).cast("string").isin(values))
+        staged = scratch_path(spark, "repaired")
+        merge_files(rows, fragmented, staged, [part], target_bytes)
+        merged = scan_parquet(spark, staged, schema)
+        wrong = unequal_partitions(rows, merged, part).limit(1).collect()
+        if wrong:
+            raise ValueError(f"merged rows of {part}={wrong[0][0]} differ from the dataset's; nothing replaced")
+        write_in_files(merged, folder_files(spark, staged), path, [part], dynamic=True)
+    after = folder_files(spark, path)
+    counts = scan_parquet(spark, path, schema).groupBy(part).agg(F.count(F.lit(1)).alias("rows"))
+    value = partition_value("folder", part)
+    layout = before.select(
+        "folder", F.col("files").alias("files_before"), F.col("bytes").alias("bytes_before"), value.isin(values).alias("repaired")
+    ).join(after.select("folder", F.col("files").alias("files_after"), F.col("bytes").alias("bytes_after")), "folder")
+    kind = schema[part].dataType
+    return (
+        layout.withColumn(part, value.cast(kind))
+        .join(counts, part)
+        .select(part, "rows", "files_before", "bytes_before", "files_after", "bytes_after", "repaired")
+    )
 
 
 def compact_dataset(

@@ -19,7 +19,9 @@ def plan_of(df, capsys):
 def test_salted_join_shuffles_on_key_and_salt(spark, sf_small, capsys):
     p, c = read_table(spark, sf_small, "purchases"), read_table(spark, sf_small, "customers")
     plan = plan_of(joins.join_salted(p, c, "customer_id", hot_keys=[0], n=8), capsys)
-    assert "ShuffledHashJoin" in plan and "__salt" in plan and "BroadcastHashJoin" not in plan
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert plan.count("Exchange hashpartitioning(customer_id") == 2
+    assert all("__salt" in line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
 
 
 def test_adaptive_join_is_a_sort_merge_join(spark, sf_small, capsys):
