@@ -11,8 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saltmarsh.operators import joins, layout, lineage, profile, quality, reliability, runs, sales, sketches
-from saltmarsh.plans import daily, datasets, reports
+from saltmarsh.operators import (
+    catalog,
+    incidents,
+    joins,
+    layout,
+    lineage,
+    profile,
+    quality,
+    reliability,
+    runs,
+    sales,
+    sketches,
+)
+from saltmarsh.plans import benchmark, cleaning, daily, datasets, reports
 from saltmarsh.session import scratch_path
 from saltmarsh.sources import schemas
 from saltmarsh.sources.lake import read_table, scan_pruned, stream_table, table_path
@@ -488,3 +500,48 @@ def slow_runs(spark: SparkSession, root: str) -> DataFrame:
 def cost_rate_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per job, logged costs priced at a rate other than 2.50 EUR per hour."""
     return runs.cost_rate_audit(_runs(spark, root))
+
+
+# --- cleaning, benchmarks and reports across logs ------------------------------
+
+
+def clean_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Publish purchases that pass the basic checks, once each; quarantine the others with their reasons."""
+    work = scratch_path(spark, "clean_purchases")
+    return cleaning.clean_purchases(
+        spark, _purchases(spark, root), _customers(spark, root), f"{work}/silver/purchases", f"{work}/ops/cleaning_log"
+    )
+
+
+def conform_customers(spark: SparkSession, root: str) -> DataFrame:
+    """One customer row per id with a uniform segment; contradicting labels saved apart."""
+    work = scratch_path(spark, "conform_customers")
+    return cleaning.conform_customers(_customers(spark, root), f"{work}/diagnostics/customer_conflicts")
+
+
+def tuning_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Run the naive and the tuned daily job three times each; runtimes and costs from the log they wrote."""
+    return benchmark.tuning_benchmark(
+        spark, table_path(spark, root, "purchases"), table_path(spark, root, "customers"), scratch_path(spark, "tuning_benchmark")
+    )
+
+
+def incident_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every failure streak of every job, with its recovery and the datasets it put at risk."""
+    return incidents.incident_report(_runs(spark, root), read_table(spark, root, "lineage_log"))
+
+
+def late_load_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Late output partitions, with the late upstream job that held each one up."""
+    return catalog.late_load_causes(read_table(spark, root, "table_loads"), read_table(spark, root, "lineage_log"))
+
+
+def pareto_offenders(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs ranked by total run cost, marking the few that cause 80% of it."""
+    return catalog.pareto_offenders(_runs(spark, root))
+
+
+def model_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every known job with its datasets, runtime, cost, failure rate and service targets."""
+    tables = [read_table(spark, root, name) for name in ("job_runs", "lineage_log", "table_loads", "slo_targets")]
+    return catalog.model_catalog(*tables)

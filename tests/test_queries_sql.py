@@ -2,8 +2,8 @@
 
 import pytest
 
-from saltmarsh.operators import joins, layout, lineage, profile, quality, reliability, runs, sales
-from saltmarsh.plans import datasets, jobs
+from saltmarsh.operators import catalog, incidents, joins, layout, lineage, profile, quality, reliability, runs, sales
+from saltmarsh.plans import cleaning, datasets, jobs
 from saltmarsh.streaming import hot_keys
 from tests.helpers import assert_matches_sql
 
@@ -54,6 +54,12 @@ CASES = [
     (jobs.freshness, reliability.FRESHNESS_SQL),
     (jobs.freshness_rate, reliability.FRESHNESS_RATE_SQL),
     (jobs.slo_breaches, reliability.SLO_BREACHES_SQL),
+    (jobs.clean_purchases, cleaning.CLEAN_PURCHASES_SQL),
+    (jobs.conform_customers, cleaning.CONFORM_CUSTOMERS_SQL),
+    (jobs.incident_report, incidents.INCIDENT_REPORT_SQL),
+    (jobs.late_load_causes, catalog.LATE_LOAD_CAUSES_SQL),
+    (jobs.pareto_offenders, catalog.PARETO_OFFENDERS_SQL),
+    (jobs.model_catalog, catalog.MODEL_CATALOG_SQL),
     (jobs.write_purchases_by_day, datasets.ALL_PURCHASES_SQL),
     (jobs.restate_days, datasets.RESTATED_PURCHASES_SQL),
     (jobs.reprocess_range, datasets.REPROCESSED_RANGE_SQL),
