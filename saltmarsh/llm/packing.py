@@ -11,15 +11,21 @@ and the short pieces go, longest first, into the tightest gap that holds them.
 
 from __future__ import annotations
 
+import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saltmarsh.llm.merges import Merges
 from saltmarsh.llm.ranking import BUCKET, with_running_total
 from saltmarsh.llm.storage import documents, stored
 
@@ -27,29 +33,106 @@ CAPACITY = 2048
 # Pieces longer than capacity / n are grouped and configured, shorter ones fill gaps; the best plan is used.
 LONG = (2, 3, 4)
 GROUPS = 40
-# Words whose ids a worker remembers; then it starts afresh. The ids do not depend on it.
-REMEMBERED_WORDS = 250_000
-# Documents whose ids a worker holds at once.
-SLICE = 500
+# Bytes of text that a worker encodes at once; a longer text is encoded on its own.
+SLICE = 1 << 23
 
 
-class WordIds(dict):
-    """Token ids of each space-separated word as little-endian 32-bit bytes, encoded on first use.
+class WordIds:
+    """Token ids of texts, made once for each different word of a group of texts.
 
-    Only for tokenizers that drop white space and never join tokens across it.
+    For tokenizers that drop white space and never join tokens across it. If the
+    tokenizer only puts words in lower case, cuts them by a pattern and merges
+    byte pairs, the merges of all new words are made together; words with
+    unusual characters, and any words of another tokenizer, go to the tokenizer.
     """
 
-    def __init__(self, tokenizer):
-        super().__init__({"": b""})
-        self.tokenizer = tokenizer
+    def __init__(self, spec: str):
+        self.spec = spec
+        whole = json.loads(spec)
+        model, before, cut = whole["model"], whole["normalizer"] or {}, whole["pre_tokenizer"] or {}
+        steps = [n["type"] for n in before.get("normalizers", [])]
+        cuts = cut.get("pretokenizers", [])
+        unusual = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+        self.plain = (
+            model["type"] == "BPE"
+            and steps == ["NFC", "Replace", "Lowercase"]
+            and [c["type"] for c in cuts] == ["Split", "ByteLevel"]
+            and (cuts[0]["behavior"], cuts[0]["invert"], cuts[1]["add_prefix_space"]) == ("Removed", True, False)
+            and not any(model.get(k) for k in unusual)
+        )
+        if self.plain:
+            self.pattern = regex.compile(cuts[0]["pattern"]["Regex"])
+            vocab, end = model["vocab"], model["end_of_word_suffix"] or ""
+            pairs = [(vocab[a], vocab[b], vocab[a + b], i) for i, (a, b) in enumerate(model["merges"])]
+            self.merges = Merges(*np.array(pairs, np.int64).T)
+            # Printable bytes stand for themselves in the vocabulary, the others for characters from 256 on.
+            printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+            others = (b for b in range(256) if b not in printable)
+            names = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+            self.inner = np.array([vocab[names[b]] for b in range(256)])
+            self.last = np.array([vocab[names[b] + end] for b in range(256)])
+
+    @cached_property
+    def tokenizer(self):
+        from tokenizers import Tokenizer
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-            self[""] = b""
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
-        return ids
+        return Tokenizer.from_str(self.spec)
+
+    def words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, as little-endian 32-bit numbers."""
+        out = np.full(len(words), b"", object)
+        usual = np.full(len(words), self.plain)
+        if self.plain and not _USUAL.fullmatch(" ".join(words)):
+            usual = np.array([_USUAL.fullmatch(w) is not None for w in words], bool)
+        for i in np.flatnonzero(~usual).tolist():
+            out[i] = np.array(self.tokenizer.encode(words[i], add_special_tokens=False).ids, "<u4").tobytes()
+        if usual.any():
+            small = " ".join(compress(words, usual)).lower().split(" ")
+            one = np.fromiter(map(str.isalpha, small), bool, len(small))
+            single, cut = list(compress(small, one)), [self.pattern.findall(w) for w in compress(small, ~one)]
+            tokens = list({*single, *chain.from_iterable(cut)})
+            raw = "\n".join(tokens).encode().split(b"\n") if tokens else []
+            lengths = np.fromiter(map(len, raw), np.int64, len(raw))
+            codes = np.frombuffer(b"".join(raw), np.uint8)
+            symbols = self.inner[codes]
+            ends = np.cumsum(lengths) - 1
+            symbols[ends] = self.last[codes[ends]]
+            ids = dict(zip(tokens, self.merges.words(symbols, lengths)))
+            places = np.flatnonzero(usual)
+            out[places[one]] = list(map(ids.get, single))
+            out[places[~one]] = [b"".join([ids[t] for t in parts]) for parts in cut]
+        return out.tolist()
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; null texts have none."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        cut = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = cut.flatten().dictionary_encode()
+        each = self.words(words.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, each), np.int64, len(each)) // 4
+        ids, starts = np.frombuffer(b"".join(each), "<u4"), np.cumsum(sizes) - sizes
+        number = words.indices.to_numpy()
+        sizes = sizes[number]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        # For each id of the texts, its place among the ids of the different words.
+        flat = ids[np.repeat(starts[number] - ends[:-1], sizes) + np.arange(ends[-1])].tobytes()
+        edges = 4 * ends[cut.offsets.to_numpy() - cut.offsets[0].as_py()]
+        return [flat[a:b] for a, b in zip(edges.tolist(), edges[1:].tolist())]
+
+
+# Letters and signs that are the same in every normal form, and whose lower case does not depend on their neighbours.
+_USUAL = regex.compile(r"[ -~¡-ıĲ-ɏ--[İ]]*", regex.V1)
+
+
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with at most ``SLICE`` bytes in the second column, or one row each."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < batch.num_rows:
+        before = ends[first - 1] if first else 0
+        after = max(first + 1, int(np.searchsorted(ends, before + SLICE, side="right")))
+        yield batch.slice(first, after - first)
+        first = after
 
 
 def token_pieces(
@@ -66,15 +149,12 @@ def token_pieces(
     spec = docs.sparkSession.sparkContext.broadcast(spec)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        words = WordIds(Tokenizer.from_str(spec.value))
+        words = WordIds(spec.value)
         end, step = b"\0\0\0\0", 4 * capacity
-        for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
+        for batch in (part for b in batches for part in slices(b)):
             keys, out = batch.column(0), []
-            for row, body in enumerate(batch.column(1)):
-                parts = (body.as_py() or "").replace("\n", " ").split(" ")
-                ids = b"".join([words[w] for w in parts]) + end
+            for row, ids in enumerate(words.encode(batch.column(1))):
+                ids += end
                 out += [(row, i, at // 4, ids[at : at + step]) for i, at in enumerate(range(0, len(ids), step))]
             rows, piece, start, ids = zip(*out)
             yield pa.RecordBatch.from_arrays(
@@ -226,16 +306,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     plan = pieces.sparkSession.createDataFrame(
         runs, "length long, __first long, __n long, __sequence long, offset long"
     )
-    ranked = with_running_total(rows, "length", [F.col("__row")], F.lit(1), "__rank")
+    # Rows are ranked by their numbers alone; the other columns, such as ids, join the result once.
+    ranked = with_running_total(rows.select("length", BUCKET, "__row"), "length", [F.col("__row")], F.lit(1), "__rank")
     # The plan depends on the capacity only, not on the number of rows, so every task can hold it.
     placed = ranked.join(
         F.broadcast(plan.withColumnRenamed("length", "__length")),
         (F.col("length") == F.col("__length"))
         & (F.col("__rank") >= F.col("__first"))
         & (F.col("__rank") < F.col("__first") + F.col("__n")),
-    )
+    ).select("__row", (F.col("__sequence") + F.col("__rank") - F.col("__first")).alias("sequence_id"), "offset")
     own = [c for c in rows.columns if c not in (BUCKET, "__row")]
-    return placed.select(*own, (F.col("__sequence") + F.col("__rank") - F.col("__first")).alias("sequence_id"), "offset")
+    # A hash join on the narrow side, so that the wide rows need no sort.
+    return rows.join(placed.hint("shuffle_hash"), "__row").select(*own, "sequence_id", "offset")
 
 
 def pack_documents(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:

@@ -3,8 +3,10 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
-from saltmarsh.llm.packing import pack_pieces, plan_packing, token_pieces
+from saltmarsh.llm import packing
+from saltmarsh.llm.packing import WordIds, pack_pieces, plan_packing, token_pieces
 from tests.llm.corpus import frame, odd_rows
 
 
@@ -67,3 +69,32 @@ def test_packed_rows_fill_sequences(spark):
         ends = [0, *np.cumsum([n for _, n in sorted(stretch)])]
         assert [o for o, _ in sorted(stretch)] == ends[:-1] and ends[-1] <= 2048
     assert pack_pieces(token_pieces(frame(spark, []), tokenizer_file())).count() == 0
+
+
+def test_ids_of_words_merged_together_equal_the_tokenizers():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    with open(tokenizer_file(), encoding="utf-8") as f:
+        words = WordIds(f.read())
+    rng = random.Random(3)
+    signs = [chr(c) for c in range(33, 0x250)] + [" "] * 80 + ["'s", "'ll", "the", "ing"] * 10
+    texts = ["".join(rng.choice(signs) for _ in range(60)) for _ in range(500)]
+    texts += ["ΑΣ ΣΑΣ İstanbul a\u0301 x\xa0y 中文 \x1c z \x85 q\tw", "", " \n ", "a" * 300]
+    for text, ids in zip(texts, words.encode(pa.array(texts))):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_packed_rows_keep_their_own_ids(spark):
+    pieces = token_pieces(frame(spark), tokenizer_file(), capacity=64)
+    packed = pack_pieces(pieces, capacity=64)
+    whole = lambda df: sorted((r.doc_id, r.piece, r.start, r.length, bytes(r.ids)) for r in df.collect())
+    assert whole(packed) == whole(pieces)
+
+
+def test_slices_hold_every_row_once(monkeypatch):
+    monkeypatch.setattr(packing, "SLICE", 10)
+    texts = ["abc", None, "defghi", "j", "k" * 50, "", "l" * 9, "m", "n"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(9)), pa.array(texts)], names=["a", "b"])
+    found = [s.column(1).to_pylist() for s in packing.slices(batch)]
+    assert found == [["abc", None, "defghi", "j"], ["k" * 50], ["", "l" * 9, "m"], ["n"]]
