@@ -18,6 +18,8 @@ from saltmarsh.llm.storage import documents, stored
 
 SLOTS = 4
 MAX_KICKS = 500
+# Digests that a task's index holds while it reads unordered rows, at about 450 bytes each.
+HELD = 1 << 18
 
 
 class CuckooIndex:
@@ -92,25 +94,45 @@ def _better(a: tuple, b: tuple) -> bool:
     return (-a[0], a[1] is None, a[1] or 0, a[2]) < (-b[0], b[1] is None, b[1] or 0, b[2])
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per digest of this task: the row that stays, and the number of rows it stands for."""
-    index, schema = CuckooIndex(), None
-    for batch in batches:
-        schema = batch.schema
-        for digest, points, key, row, n in zip(*(c.to_pylist() for c in batch.columns)):
-            held = index.find(digest)
-            if held is None:
+def _merging(held: int):
+    """A task's function that merges rows of equal digests into the row that stays and the number it stands for.
+
+    The index holds at most ``held`` digests: when one more comes, its rows are
+    handed on and deleted. With ordered digests, one is enough to merge them all.
+    """
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, live, done = CuckooIndex(), 0, []
+
+        def rows(schema: pa.Schema) -> pa.RecordBatch:
+            columns = zip(*done) if done else [[] for _ in schema]
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+        for batch in batches:
+            for digest, points, key, row, n in zip(*(c.to_pylist() for c in batch.columns)):
+                best = index.find(digest)
+                if best is not None:
+                    index.delete(digest)
+                    first = (points, key, row) if _better((points, key, row), best) else best[:3]
+                    index.insert(digest, (*first, best[3] + n))
+                    continue
+                if live == held:
+                    for old, value in list(index.items()):
+                        done.append((old, *value))
+                        index.delete(old)
+                    live = 0
                 index.insert(digest, (points, key, row, n))
-                continue
-            index.delete(digest)
-            best = (points, key, row) if _better((points, key, row), held) else held[:3]
-            index.insert(digest, (*best, held[3] + n))
-    if schema is not None:
-        rows = list(index.items())
-        for i in range(0, len(rows), 10_000):
-            part = rows[i : i + 10_000]
-            columns = [[d for d, _ in part], *zip(*(v for _, v in part))]
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+                live += 1
+            if done:
+                yield rows(batch.schema)
+                done.clear()
+        if live:
+            items = list(index.items())
+            for i in range(0, len(items), 10_000):
+                done = [(old, *value) for old, value in items[i : i + 10_000]]
+                yield rows(batch.schema)
+
+    return merge
 
 
 def without_space(text: Column) -> Column:
@@ -122,13 +144,14 @@ def without_space(text: Column) -> Column:
 
 
 def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: ``key``, ``text_sha256``, ``keep_id``, ``group_size``, ``kept``.
+    """One row per document: ``key``, ``text_sha256``, ``points``, ``keep_id``, ``group_size``, ``kept``.
 
     Of equal texts, the one with the most code points before white space was
     deleted stays, then the smallest key. Of repeated rows exactly one stays.
-    Null texts count as empty; other columns are ignored.
+    Null texts count as empty; other columns are ignored. ``points`` is the
+    number of code points before white space was deleted.
 
-    Tasks first merge what they read, so a group of copies sends one row per
+    Tasks first merge what they read, so a group of copies sends few rows per
     task to the shuffle however large it is.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -142,11 +165,13 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         ),
         "digests",
     )
-    merged = rows.mapInArrow(_merge, rows.schema).repartition("digest").mapInArrow(_merge, rows.schema)
+    merged = rows.mapInArrow(_merging(HELD), rows.schema).repartition("digest").sortWithinPartitions("digest")
+    merged = merged.mapInArrow(_merging(1), rows.schema)
     groups = merged.select("digest", F.col("id").alias("keep_id"), F.col("row").alias("keep_row"), F.col("n").alias("group_size"))
     return rows.join(groups, "digest").select(
         F.col("id").alias(key),
         F.lower(F.hex("digest")).alias("text_sha256"),
+        "points",
         "keep_id",
         "group_size",
         (F.col("row") == F.col("keep_row")).alias("kept"),
@@ -154,9 +179,14 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that ``find_copies`` keeps, with all their columns."""
-    kept = find_copies(docs, key, text).where("kept").select(F.col(key).alias("__id"), F.col("text_sha256").alias("__digest"))
-    return rows_of(docs.withColumn("__sum", F.sha2(without_space(F.col(text)), 256)), kept, key, "__digest", "__sum")
+    """The rows of ``docs`` that ``find_copies`` keeps, with all their columns.
+
+    Rows are matched by key, text and length, as rows with one key may differ in white space.
+    """
+    own = lambda digest, points: F.concat_ws(":", digest, points)
+    kept = find_copies(docs, key, text).where("kept").select(F.col(key).alias("__id"), own("text_sha256", "points").alias("__digest"))
+    points = F.char_length(F.coalesce(F.col(text), F.lit("")))
+    return rows_of(docs.withColumn("__sum", own(F.sha2(without_space(F.col(text)), 256), points)), kept, key, "__digest", "__sum")
 
 
 def rows_of(docs: DataFrame, kept: DataFrame, key: str, digest: str, own: str) -> DataFrame:

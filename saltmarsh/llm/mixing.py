@@ -144,11 +144,22 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
 def mixed(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The mix itself: each row of ``docs`` as often as the mix takes it, with all its columns.
 
-    ``key`` tells the rows apart; documents that are not taken are left out.
+    Documents are told apart by ``key`` and text, so keys may be null or
+    repeated; of rows that agree in both, one takes part. Documents that are not
+    taken are left out.
     """
-    taken = mix_sources(docs.select(key, "source", word_count(text).alias("size")), key).where("copies > 0")
-    taken = stored(taken.select(F.col(key).alias("__id"), F.col("copies").cast("int").alias("__copies")), "taken")
+    digest = F.substring(F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)), 1, 16)
+    one = F.struct(F.col(key).alias("id"), digest.alias("digest"))
+    sizes = docs.select(one.alias("one"), "source", word_count(text).alias("size")).groupBy("one")
+    sizes = stored(sizes.agg(F.min("source").alias("source"), F.min("size").alias("size"), F.count(F.lit(1)).alias("rows")), "words")
+    taken = mix_sources(sizes, "one").where("copies > 0")
+    taken = taken.select(F.col("one.id").alias("__id"), F.col("one.digest").alias("__of"), F.col("copies").cast("int").alias("__copies"))
+    taken = stored(taken, "taken")
     if broadcast_size_bound(taken) <= DEFAULT_MAX_BROADCAST_BYTES // 4:
         taken = F.broadcast(taken)
-    rows = docs.join(taken, F.col(key).eqNullSafe(F.col("__id")))
+    rows = docs.withColumn("__digest", digest)
+    if sizes.where("rows > 1").limit(1).count():
+        once = Window.partitionBy(key, "__digest").orderBy("source")
+        rows = rows.withColumn("__once", F.row_number().over(once)).where("__once = 1")
+    rows = rows.join(taken, F.col(key).eqNullSafe(F.col("__id")) & (F.col("__digest") == F.col("__of")))
     return rows.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*docs.columns)

@@ -7,6 +7,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+from saltmarsh.llm import exact
 from saltmarsh.llm.components import connected_components
 from saltmarsh.llm.exact import CuckooIndex, drop_copies, find_copies
 from saltmarsh.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates, near_links
@@ -72,6 +73,20 @@ def reach(fingerprints, distance):
     return low
 
 
+def test_a_bounded_index_merges_all_copies(spark, monkeypatch):
+    docs = [(i, words(3, i % 23), None, None, None) for i in range(300)]
+    whole = sorted(tuple(r) for r in find_copies(frame(spark, docs)).collect())
+    monkeypatch.setattr(exact, "HELD", 4)
+    assert sorted(tuple(r) for r in find_copies(frame(spark, docs)).collect()) == whole
+    assert {r[4] for r in whole} == {13, 14} and sum(r[5] for r in whole) == 23
+
+
+def test_the_longest_of_equal_texts_stays_under_a_repeated_key(spark):
+    docs = [(key, text, None, None, None) for key in (5, None) for text in (f"a {key}", f"a   {key}", f"a  {key}")]
+    kept = drop_copies(frame(spark, docs)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "a   None"), (5, "a   5")]
+
+
 def test_near_duplicates_match_brute_force(spark):
     rows = near_duplicates(frame(spark)).collect()
     assert len(rows) == len(odd_rows())

@@ -97,3 +97,14 @@ def test_documents_without_a_rank_are_spread_over_buckets(spark, monkeypatch):
     docs = spark.range(3000).selectExpr("id AS doc_id", "concat('s', id % 3) AS source", "10L AS size")
     assert mixing.mix_sources(docs).where("copies = 2").count() >= 1000
     assert max(r["count"] for r in seen[0].groupBy("source", mixing.BUCKET).count().collect()) < 50
+
+
+def test_the_mix_repeats_no_text_more_than_twice_under_null_and_repeated_ids(spark):
+    # Half of the documents share an id or have none.
+    docs = [(None if i % 4 == 0 else i - i % 4 % 2, f"text {i} " + "word " * (i % 9), None, "ab"[i % 2], None) for i in range(80)]
+    docs += docs[:5]
+    taken = Counter(r.text for r in mixing.mixed(frame(spark, docs)).collect())
+    assert max(taken.values()) == 2
+    words = {t: len(t.split()) for _, t, *_ in docs}
+    total = sum(words.values())
+    assert abs(sum(words[t] * n for t, n in taken.items()) - 1.5 * total) <= 0.05 * total
