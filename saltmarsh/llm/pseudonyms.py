@@ -9,12 +9,15 @@ different ones, and without the key nothing can be traced back.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltmarsh.llm.storage import documents
 
 ROUNDS = 10
+SECRET_SETTING = "saltmarsh.pseudonyms.secret"
 
 # What is looked for, in order of preference.
 FORMATS = {
@@ -94,6 +97,16 @@ def _address(value: Column, key: Column) -> Column:
     return F.when(F.array_max(parts) < 256, F.array_join(moved.cast("array<string>"), ".")).otherwise(value)
 
 
+def _social(value: Column, key: Column) -> Column:
+    """Area 001 to 899 without 666, group 01 to 99 and serial 0001 to 9999, permuted within these ranges."""
+    area, group, serial = (F.get(F.split(value, "-"), F.lit(i)).cast("int") for i in range(3))
+    places = F.array(F.when(area > 666, area - 2).otherwise(area - 1), group - 1, serial - 1)
+    moved = permuted(places, F.array(F.lit(898), F.lit(99), F.lit(9999)), key)
+    first = F.get(moved, F.lit(0)) + 1
+    numbers = F.when(first >= 666, first + 1).otherwise(first), F.get(moved, F.lit(1)) + 1, F.get(moved, F.lit(2)) + 1
+    return F.format_string("%03d-%02d-%04d", *numbers)
+
+
 def _day(value: Column, key: Column) -> Column:
     """Another day of the same year, in the same notation."""
     out = value
@@ -136,7 +149,7 @@ def pseudonym(value: Column, key: Column) -> Column:
         .when(is_("card"), _card(value, own("card")))
         .when(is_("address"), _address(value, own("address")))
         .when(is_("day"), _day(value, own("day")))
-        .when(is_("social"), _characters(value, _plain, own("social")))
+        .when(is_("social"), _social(value, own("social")))
         .otherwise(phone)
     )
 
@@ -165,6 +178,12 @@ def pseudonymise(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     ).drop("__found", "__named")
 
 
-def pseudonymise_documents(spark: SparkSession, root: str, secret: str = "set a secret of your own") -> DataFrame:
-    """Replace personal data in every document by pseudonyms under ``secret``."""
+def pseudonymise_documents(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Replace personal data in every document by pseudonyms under ``secret``.
+
+    The secret defaults to the session setting ``saltmarsh.pseudonyms.secret``.
+    Without one, each run draws a new secret and forgets it: pseudonyms are then
+    linked within the run only.
+    """
+    secret = secret or spark.conf.get(SECRET_SETTING, None) or secrets.token_hex(32)
     return pseudonymise(documents(spark, root), secret).select("doc_id", "text", "replaced")

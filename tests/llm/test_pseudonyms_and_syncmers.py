@@ -1,10 +1,14 @@
 import datetime
+import hashlib
+import random
 import re
+import struct
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from saltmarsh.llm.pseudonyms import permuted, pseudonymise
+from saltmarsh.llm.pseudonyms import FORMATS, ROUNDS, SECRET_SETTING, permuted, pseudonymise, pseudonymise_documents
 from saltmarsh.llm.syncmers import INNER, RUN, likeness, sketch, with_anchors
 from tests.llm.corpus import frame, odd_rows, words
 
@@ -44,6 +48,42 @@ def test_feistel_rounds_permute_every_value(spark):
     assert sum(r.x == r.y for r in rows) < 20
 
 
+def permuted_by_hand(state, sizes, key):
+    state = list(state)
+    for turn in range(ROUNDS):
+        others = ".".join(str(x) for i, x in enumerate(state) if i % 2 != turn % 2)
+        for i in range(turn % 2, len(state), 2):
+            digest = hashlib.sha256(f"{key}|{len(state)}|{turn}|{i}|{others}".encode()).hexdigest()
+            state[i] = (state[i] + int(digest[:14], 16)) % sizes[i]
+    return state
+
+
+def test_social_security_numbers_stay_valid_and_different(spark):
+    rng = random.Random(6)
+    areas = [a for a in range(1, 900) if a != 666]
+    parts = {(rng.choice(areas), rng.randrange(1, 100), rng.randrange(1, 10_000)) for _ in range(1500)}
+    parts = sorted(parts | {(1, 1, 1), (899, 99, 9999), (665, 1, 1), (667, 1, 1)})
+    expected = []
+    for area, group, serial in parts:
+        moved = permuted_by_hand((areas.index(area), group - 1, serial - 1), (898, 99, 9999), "k|social")
+        expected.append(f"{areas[moved[0]]:03}-{moved[1] + 1:02}-{moved[2] + 1:04}")
+    found = replaced(spark, ["{:03}-{:02}-{:04}".format(*p) for p in parts])
+    assert [found[i].text for i in range(len(parts))] == expected
+    assert len(set(expected)) == len(parts) and all(re.fullmatch(FORMATS["social"], x) for x in expected)
+
+
+def test_the_secret_comes_from_the_session(spark, tmp_path):
+    spark.createDataFrame([(1, "call 555-010-4477")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    run = lambda: pseudonymise_documents(spark, str(tmp_path)).first()["text"]
+    drawn = {run() for _ in range(4)}
+    spark.conf.set(SECRET_SETTING, "made up for the test")
+    try:
+        kept = {run() for _ in range(2)}
+    finally:
+        spark.conf.unset(SECRET_SETTING)
+    assert len(drawn) == 4 and len(kept) == 1
+
+
 def test_values_keep_their_format_and_stay_linked(spark):
     values = [v for group in VALUES.values() for v in group]
     texts = [f"Before ({v}), after." for v in values] + [f"{v} again {v}" for v in values]
@@ -127,3 +167,28 @@ def test_odd_rows_have_anchors(spark):
     rows = with_anchors(frame(spark).withColumn("anchors", F.lit(1))).collect()
     assert len(rows) == len(odd_rows()) and all(r.anchors for r in rows)
     assert with_anchors(frame(spark, [])).count() == 0
+
+
+def signed(x):
+    return x - (1 << 64) if x >> 63 else x
+
+
+def anchors_by_hand(text):
+    """Runs of ten characters whose smallest run of seven comes first or last."""
+    inner = [signed(xxhash.xxh64(text[i : i + INNER].encode(), seed=42).intdigest()) for i in range(len(text) - INNER + 1)]
+    out = []
+    for i in range(len(text) - RUN + 1):
+        four = inner[i : i + RUN - INNER + 1]
+        if min(four[0], four[-1]) <= min(four[1:-1]):
+            first = xxhash.xxh64(struct.pack("<q", four[0]), seed=42).intdigest()
+            out.append((i, xxhash.xxh64(struct.pack("<q", four[-1]), seed=first).intdigest() & 0xFFFFFFFF))
+    return out
+
+
+def test_anchors_equal_those_found_by_hand(spark):
+    texts = [words(80, 4), "aaaaaaaaaaaaaaaa", "é𝄞x\n" * 20, "exactly 10"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    for row in with_anchors(docs).collect():
+        expected = anchors_by_hand(row.text)
+        if expected:
+            assert [(a["place"], a["hash"]) for a in row.anchors] == expected
