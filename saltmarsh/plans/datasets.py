@@ -124,26 +124,27 @@ def folder_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_in_files(source: DataFrame, files: DataFrame, dst: str, cols: Sequence[str], dynamic: bool) -> None:
+def write_in_files(source: DataFrame, files: DataFrame, dst: str, cols: Sequence[str], dynamic: bool) -> int:
     """Write rows that were read from partition folders into a set number of files per folder.
 
     ``files`` has the wanted number of ``files`` per ``folder``; rows of other
     folders are left out. Every file is written by a task of its own, and the
     hash of a row picks its file. ``dynamic=True`` replaces only these folders
-    at ``dst`` and keeps all others.
+    at ``dst`` and keeps all others. Returns the largest number of files of a folder.
     """
     before = Window.orderBy("folder").rowsBetween(Window.unboundedPreceding, -1)
     first = F.coalesce(F.sum("files").over(before), F.lit(0))
     plan = cut_lineage(files.select(F.col("folder").alias("__folder"), F.col("files").alias("__files"), first.alias("__first")))
-    total = plan.agg(F.sum("__files")).first()[0] or 1
+    total, most = plan.agg(F.sum("__files"), F.max("__files")).first()
     if joins.broadcast_size_bound(plan) <= joins.DEFAULT_MAX_BROADCAST_BYTES:
         plan = F.broadcast(plan)
     # Files are matched to rows by folder, which also tells null partitions apart.
     placed = source.withColumn("__folder", F.regexp_extract(F.col("_metadata.file_path"), _FOLDER, 1)).join(plan, "__folder")
     number = F.col("__first") + F.pmod(F.xxhash64(*source.columns), F.col("__files"))
-    shaped = placed.repartitionById(int(total), number.cast("int")).select(*source.columns)
+    shaped = placed.repartitionById(int(total or 1), number.cast("int")).select(*source.columns)
     mode = "dynamic" if dynamic else "static"
     shaped.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*cols).parquet(dst)
+    return most or 0
 
 
 def merge_files(source: DataFrame, sizes: DataFrame, dst: str, cols: Sequence[str], target_bytes: int) -> None:
@@ -158,7 +159,8 @@ def merge_files(source: DataFrame, sizes: DataFrame, dst: str, cols: Sequence[st
     files = F.greatest(F.lit(1), F.round(F.col("bytes") / target_bytes)).cast("long")
     again = False
     while True:
-        write_in_files(source, sizes.select("folder", files.alias("files")), dst, cols, dynamic=again)
+        if write_in_files(source, sizes.select("folder", files.alias("files")), dst, cols, dynamic=again) <= 1:
+            return
         written = folder_files(source.sparkSession, dst)
         small = (F.col("files") > 1) & (F.col("bytes") / F.col("files") < 0.6 * target_bytes)
         sizes, again = cut_lineage(written.where(small)), True
