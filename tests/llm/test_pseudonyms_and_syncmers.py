@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from saltmarsh.llm.pseudonyms import FORMATS, ROUNDS, SECRET_SETTING, permuted, pseudonymise, pseudonymise_documents
-from saltmarsh.llm.syncmers import INNER, RUN, likeness, sketch, with_anchors
+from saltmarsh.llm.syncmers import INNER, KEPT, RUN, likeness, sketch, with_anchors, with_sketch
 from tests.llm.corpus import frame, odd_rows, words
 
 # All personal data below is made up for these tests.
@@ -157,10 +157,13 @@ def test_short_texts_stay_like_their_edited_version(spark):
 def test_likeness_follows_the_shared_part(spark):
     a, b, c = words(400, 1), words(400, 2), None
     half = " ".join(a.split()[:200] + b.split()[:200])
-    docs = spark.createDataFrame([(a, a), (a, half), (a, b), (a, c), (c, ""), ("x", "y")], "a string, b string")
-    rows = with_anchors(with_anchors(docs, "a", "p"), "b", "q")
-    got = [r[0] for r in rows.select(likeness(sketch(F.col("p")), sketch(F.col("q")))).collect()]
-    assert got[0] == 1 and got[1] == pytest.approx(1 / 3, abs=0.2) and got[2:] == [0, 0, 1, 0]
+    pairs = [(a, a), (a, half), (a, b), (a, c), (c, ""), ("x", "y")]
+    rows = with_sketch(with_sketch(spark.createDataFrame(pairs, "a string, b string"), "a", "p"), "b", "q")
+    got = [r[0] for r in rows.select(likeness(F.col("p"), F.col("q"))).collect()]
+    assert got[0] == 1 and got[1] == pytest.approx(1 / 3, abs=0.2) and got[3:] == [0, 1, 0]
+    # Different texts of the same words have a few runs in common.
+    own, other = ({h for _, h in anchors_by_hand(x)} for x in (a, b))
+    assert got[2] == pytest.approx(len(own & other) / len(own | other), abs=0.03) and got[2] < 0.05
 
 
 def test_odd_rows_have_anchors(spark):
@@ -175,7 +178,7 @@ def signed(x):
 
 def anchors_by_hand(text):
     """Runs of ten characters whose smallest run of seven comes first or last."""
-    inner = [signed(xxhash.xxh64(text[i : i + INNER].encode(), seed=42).intdigest()) for i in range(len(text) - INNER + 1)]
+    inner = [signed(xxhash.xxh64(text[i : i + INNER].encode("utf-32-be"), seed=42).intdigest()) for i in range(len(text) - INNER + 1)]
     out = []
     for i in range(len(text) - RUN + 1):
         four = inner[i : i + RUN - INNER + 1]
@@ -192,3 +195,10 @@ def test_anchors_equal_those_found_by_hand(spark):
         expected = anchors_by_hand(row.text)
         if expected:
             assert [(a["place"], a["hash"]) for a in row.anchors] == expected
+
+
+def test_sketch_holds_the_smallest_distinct_hashes(spark):
+    texts = [words(3000, 5), "abcdefghijkl " * 2000, words(40, 6), words(100, 7) * 50, "short", None]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    for row in with_anchors(with_sketch(docs)).withColumn("same", sketch(F.col("anchors"))).collect():
+        assert row.sketch == row.same == sorted({a["hash"] for a in row.anchors})[:KEPT]
