@@ -17,6 +17,7 @@ from saltmarsh.operators import (
     joins,
     layout,
     lineage,
+    overlap,
     profile,
     quality,
     reliability,
@@ -545,3 +546,8 @@ def model_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Every known job with its datasets, runtime, cost, failure rate and service targets."""
     tables = [read_table(spark, root, name) for name in ("job_runs", "lineage_log", "table_loads", "slo_targets")]
     return catalog.model_catalog(*tables)
+
+
+def run_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour, the peak number of overlapping job runs and the time with any run at all."""
+    return overlap.run_overlap(_runs(spark, root))

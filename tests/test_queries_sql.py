@@ -2,7 +2,8 @@
 
 import pytest
 
-from saltmarsh.operators import catalog, incidents, joins, layout, lineage, profile, quality, reliability, runs, sales
+from saltmarsh.operators import catalog, incidents, joins, layout, lineage, overlap, profile
+from saltmarsh.operators import quality, reliability, runs, sales
 from saltmarsh.plans import cleaning, datasets, jobs
 from saltmarsh.streaming import hot_keys
 from tests.helpers import assert_matches_sql
@@ -60,6 +61,7 @@ CASES = [
     (jobs.late_load_causes, catalog.LATE_LOAD_CAUSES_SQL),
     (jobs.pareto_offenders, catalog.PARETO_OFFENDERS_SQL),
     (jobs.model_catalog, catalog.MODEL_CATALOG_SQL),
+    (jobs.run_overlap, overlap.RUN_OVERLAP_SQL),
     (jobs.write_purchases_by_day, datasets.ALL_PURCHASES_SQL),
     (jobs.restate_days, datasets.RESTATED_PURCHASES_SQL),
     (jobs.reprocess_range, datasets.REPROCESSED_RANGE_SQL),
