@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saltmarsh.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, broadcast_size_bound
+from saltmarsh.session import shuffle_tasks
 
 
 def quality_snapshot(df: DataFrame, id_col: str = "customer_id") -> DataFrame:
@@ -19,6 +20,16 @@ def quality_snapshot(df: DataFrame, id_col: str = "customer_id") -> DataFrame:
     return df.agg(*aggs)
 
 
+def dealt_by(df: DataFrame, *cols: str) -> DataFrame:
+    """``df`` dealt over all shuffle tasks by ``cols``, ahead of a grouping by them that removes few rows.
+
+    Each task then groups an even share. Without this, a task that reads a large
+    file would first hold the groups of the whole file, and well compressed
+    shares would be put together again by their size on disk.
+    """
+    return df.repartition(shuffle_tasks(df.sparkSession), *cols)
+
+
 def duplicate_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
     """Full rows that occur more than once (NULL equals NULL), with their count."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies)).where(F.col(copies) > 1)
@@ -46,51 +57,45 @@ def quality_by_day(
     """Per partition: rows, NULLs, unmatched keys, negative amounts, repeated rows
     and distinct keys.
 
-    Two reductions feed it. Rows are first counted per ``(part, key)`` - the
-    partial aggregation collapses a hot key before the shuffle - and that
-    table is joined to the dimension's distinct keys for ``unmatched``
-    (broadcast when their size bound allows). Repeats
-    come from counting identical full rows, hashed on every column, so no key
-    dominates a task.
+    Two reductions feed it, each over rows dealt evenly to the tasks (``dealt_by``).
+    Identical full rows are counted, dealt by every column, so no key dominates
+    a task; all counts but two follow from them. For ``unmatched`` and the distinct
+    keys, the non-NULL keys alone are counted per partition and joined to the
+    dimension's distinct keys (broadcast when their size bound allows).
     """
-    per_key = purchases.groupBy(part, key).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("amount").isNull()).alias("amount_nulls"),
-        F.count_if(F.col("event_ts").isNull()).alias("event_ts_nulls"),
-        F.count_if(F.col("amount") < 0).alias("negative_amounts"),
+    n = F.col("__n")
+
+    def rows_where(condition):
+        return F.coalesce(F.sum(F.when(condition, n)), F.lit(0))
+
+    per_row = dealt_by(purchases, *purchases.columns).groupBy(*purchases.columns).agg(F.count(F.lit(1)).alias("__n"))
+    per_day = per_row.groupBy(part).agg(
+        F.sum(n).alias("rows"),
+        rows_where(F.col(key).isNull()).alias("customer_id_nulls"),
+        rows_where(F.col("amount").isNull()).alias("amount_nulls"),
+        rows_where(F.col("event_ts").isNull()).alias("event_ts_nulls"),
+        rows_where(F.col("amount") < 0).alias("negative_amounts"),
+        F.sum(n - 1).alias("repeated_rows"),
     )
     known = customers.select(key).where(F.col(key).isNotNull()).distinct().withColumn("__known", F.lit(True))
+    dealt = [key]
     if broadcast_size_bound(customers.select(key)) <= max_broadcast_bytes:
-        known = F.broadcast(known)
-    flagged = per_key.join(known, key, "left")
-    per_day = flagged.groupBy(part).agg(
-        F.sum("rows").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("rows"))), F.lit(0)).alias("customer_id_nulls"),
-        F.sum("amount_nulls").alias("amount_nulls"),
-        F.sum("event_ts_nulls").alias("event_ts_nulls"),
-        F.coalesce(
-            F.sum(F.when(F.col(key).isNotNull() & F.col("__known").isNull(), F.col("rows"))), F.lit(0)
-        ).alias("unmatched"),
-        F.sum("negative_amounts").alias("negative_amounts"),
-        F.count(F.col(key)).alias("distinct_customer_ids"),
-    )
-    repeats = (
-        purchases.groupBy(*purchases.columns)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") > 1)
-        .groupBy(part)
-        .agg(F.sum(F.col("__n") - 1).alias("repeated_rows"))
+        known, dealt = F.broadcast(known), [part, key]
+    keys = dealt_by(purchases.select(part, key).where(F.col(key).isNotNull()), *dealt)
+    per_key = keys.groupBy(part, key).agg(F.count(F.lit(1)).alias("__n")).join(known, key, "left")
+    matches = per_key.groupBy(F.col(part).alias("__part")).agg(
+        rows_where(F.col("__known").isNull()).alias("unmatched"), F.count(F.lit(1)).alias("distinct_customer_ids")
     )
-    return per_day.join(repeats, part, "left").select(
+    return per_day.join(matches, F.col(part).eqNullSafe(F.col("__part")), "left").select(
         part,
-        F.col("rows").cast("long").alias("rows"),
-        F.col("customer_id_nulls").cast("long").alias("customer_id_nulls"),
-        F.col("amount_nulls").cast("long").alias("amount_nulls"),
-        F.col("event_ts_nulls").cast("long").alias("event_ts_nulls"),
-        F.col("unmatched").cast("long").alias("unmatched"),
-        F.col("negative_amounts").cast("long").alias("negative_amounts"),
-        F.coalesce(F.col("repeated_rows"), F.lit(0)).cast("long").alias("repeated_rows"),
-        F.col("distinct_customer_ids").cast("long").alias("distinct_customer_ids"),
+        "rows",
+        "customer_id_nulls",
+        "amount_nulls",
+        "event_ts_nulls",
+        F.coalesce("unmatched", F.lit(0)).alias("unmatched"),
+        "negative_amounts",
+        "repeated_rows",
+        F.coalesce("distinct_customer_ids", F.lit(0)).alias("distinct_customer_ids"),
     )
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from saltmarsh.operators import joins, sales
+from saltmarsh.operators import joins, quality, sales
 from saltmarsh.sources import schemas
 from saltmarsh.sources.lake import read_table
 from tests.helpers import assert_same_bag
@@ -30,6 +30,13 @@ def test_adaptive_join_is_a_sort_merge_join(spark, sf_small, capsys):
     assert "SortMergeJoin" in plan and "Exchange hashpartitioning(customer_id" in plan
 
 
+def test_daily_quality_groups_dealt_rows(spark, sf_tiny, capsys):
+    p, c = read_table(spark, sf_tiny, "purchases"), read_table(spark, sf_tiny, "customers")
+    plan = plan_of(quality.quality_by_day(p, c), capsys)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(id" in line or "Exchange hashpartitioning(day" in line and "customer_id" in line]
+    assert len(shuffles) == 2 and all("REPARTITION_BY_NUM" in line for line in shuffles)
+
+
 def test_scans_read_only_needed_columns(spark, sf_small, capsys):
     p, c = read_table(spark, sf_small, "purchases"), read_table(spark, sf_small, "customers")
     plan = plan_of(sales.daily_sales(p, c, strategy="broadcast"), capsys)
