@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from saltmarsh.operators import joins
+from saltmarsh.operators import joins, quality
 from saltmarsh.session import cut_lineage
 from saltmarsh.sources import schemas
 from saltmarsh.sources.lake import scan_parquet
@@ -22,7 +22,8 @@ def judged_purchases(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     rows that share an id but differ elsewhere are different purchases.
     """
     known = customers.select("customer_id").where("customer_id IS NOT NULL").distinct().withColumn("__known", F.lit(True))
-    rows = joins.join_broadcast(purchases.distinct(), known, "customer_id")
+    distinct = quality.dealt_by(purchases, *purchases.columns).distinct()
+    rows = joins.join_broadcast(distinct, known, "customer_id")
     amount = F.col("amount")
     checks = {
         "no customer": F.col("customer_id").isNull(),

@@ -6,6 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from saltmarsh.operators import joins, quality, sales
+from saltmarsh.plans import cleaning
 from saltmarsh.sources import schemas
 from saltmarsh.sources.lake import read_table
 from tests.helpers import assert_same_bag
@@ -30,6 +31,13 @@ def test_adaptive_join_is_a_sort_merge_join(spark, sf_small, capsys):
     assert "SortMergeJoin" in plan and "Exchange hashpartitioning(customer_id" in plan
 
 
+def test_distinct_rows_are_dealt_before_they_are_grouped(spark, sf_tiny, capsys):
+    p, c = read_table(spark, sf_tiny, "purchases"), read_table(spark, sf_tiny, "customers")
+    plan = plan_of(cleaning.judged_purchases(p, c), capsys)
+    (shuffle,) = [line for line in plan.splitlines() if "Exchange hashpartitioning(id" in line]
+    assert "REPARTITION_BY_NUM" in shuffle
+
+
 def test_daily_quality_groups_dealt_rows(spark, sf_tiny, capsys):
     p, c = read_table(spark, sf_tiny, "purchases"), read_table(spark, sf_tiny, "customers")
     plan = plan_of(quality.quality_by_day(p, c), capsys)
