@@ -6,7 +6,7 @@ import datetime as dt
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -124,6 +124,17 @@ def folder_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def folder_of(file_path: Column, levels: int) -> Column:
+    """The last ``levels`` folders of a file's path, as ``_FOLDER`` finds them.
+
+    It is computed for every row, where a regular expression takes far longer.
+    """
+    if levels == 0:
+        return F.lit("")
+    below = F.substring_index(file_path, "/", -levels - 1)
+    return F.concat(F.lit("/"), F.substring_index(below, "/", levels))
+
+
 def write_in_files(source: DataFrame, files: DataFrame, dst: str, cols: Sequence[str], dynamic: bool) -> int:
     """Write rows that were read from partition folders into a set number of files per folder.
 
@@ -135,11 +146,12 @@ def write_in_files(source: DataFrame, files: DataFrame, dst: str, cols: Sequence
     before = Window.orderBy("folder").rowsBetween(Window.unboundedPreceding, -1)
     first = F.coalesce(F.sum("files").over(before), F.lit(0))
     plan = cut_lineage(files.select(F.col("folder").alias("__folder"), F.col("files").alias("__files"), first.alias("__first")))
-    total, most = plan.agg(F.sum("__files"), F.max("__files")).first()
+    depth = F.length("__folder") - F.length(F.replace("__folder", F.lit("/"), F.lit("")))
+    total, most, levels = plan.agg(F.sum("__files"), F.max("__files"), F.max(depth)).first()
     if joins.broadcast_size_bound(plan) <= joins.DEFAULT_MAX_BROADCAST_BYTES:
         plan = F.broadcast(plan)
     # Files are matched to rows by folder, which also tells null partitions apart.
-    placed = source.withColumn("__folder", F.regexp_extract(F.col("_metadata.file_path"), _FOLDER, 1)).join(plan, "__folder")
+    placed = source.withColumn("__folder", folder_of(F.col("_metadata.file_path"), levels or 0)).join(plan, "__folder")
     number = F.col("__first") + F.pmod(F.xxhash64(*source.columns), F.col("__files"))
     shaped = placed.repartitionById(int(total or 1), number.cast("int")).select(*source.columns)
     mode = "dynamic" if dynamic else "static"

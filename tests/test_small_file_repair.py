@@ -74,3 +74,13 @@ def test_bags_tell_repeats_and_nulls_apart(spark):
     assert sorted(r[0] for r in datasets.unequal_partitions(whole, fewer, "day").collect()) == ["x", "y"]
     swapped = spark.createDataFrame([rows[0], rows[0], (2, 1, None, "x"), *rows[3:]], schema)
     assert [r[0] for r in datasets.unequal_partitions(whole, swapped, "day").collect()] == ["x"]
+
+
+def test_rows_find_their_folder_without_a_regular_expression(spark, dataset):
+    path, _ = dataset
+    source = datasets.read_purchases(spark, path)
+    folder = datasets.folder_of(F.col("_metadata.file_path"), 1)
+    assert {r[0] for r in source.select(folder).distinct().collect()} == {r["folder"] for r in datasets.folder_files(spark, path).collect()}
+    paths = spark.createDataFrame([("file:/a/x=1/b/day=1/hour=__HIVE_DEFAULT_PARTITION__/f.parquet",)], "path string")
+    assert paths.select(datasets.folder_of(F.col("path"), 2)).first()[0] == "/day=1/hour=__HIVE_DEFAULT_PARTITION__"
+    assert paths.select(datasets.folder_of(F.col("path"), 0)).first()[0] == ""
