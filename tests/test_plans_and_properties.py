@@ -31,6 +31,17 @@ def test_adaptive_join_is_a_sort_merge_join(spark, sf_small, capsys):
     assert "SortMergeJoin" in plan and "Exchange hashpartitioning(customer_id" in plan
 
 
+def test_a_large_dimension_is_hashed_and_the_fact_not_sorted(spark, sf_tiny, capsys, monkeypatch):
+    p, c = read_table(spark, sf_tiny, "purchases"), read_table(spark, sf_tiny, "customers")
+    expected = joins.join_left(p, c, "customer_id")
+    monkeypatch.setattr(joins, "broadcast_size_bound", lambda df: joins.DEFAULT_MAX_BROADCAST_BYTES + 1)
+    joined = joins.join_left(p, c, "customer_id")
+    for df in (joined, joins.join_broadcast(p, c, "customer_id")):
+        plan = plan_of(df, capsys)
+        assert "ShuffledHashJoin" in plan and "Sort" not in plan
+        assert_same_bag(df, expected)
+
+
 def test_distinct_rows_are_dealt_before_they_are_grouped(spark, sf_tiny, capsys):
     p, c = read_table(spark, sf_tiny, "purchases"), read_table(spark, sf_tiny, "customers")
     plan = plan_of(cleaning.judged_purchases(p, c), capsys)
