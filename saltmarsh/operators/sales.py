@@ -46,21 +46,21 @@ def with_bucket(purchases: DataFrame, amount: str = "amount", out: str = "bucket
     return purchases.withColumn(out, bucket_amount(amount))
 
 
-def daily_rollup(
-    joined: DataFrame,
-    ts: str = "event_ts",
-    dims: tuple[str, ...] = ("segment", "bucket"),
-    amount: str = "amount",
-    extra_keys: tuple[str, ...] = (),
-) -> DataFrame:
-    """``tx_count`` and ``revenue`` per UTC date of ``ts`` and ``dims``; NULLs group."""
-    return (
-        joined.withColumn("event_date", utc_date(ts))
-        .groupBy(*extra_keys, "event_date", *dims)
-        .agg(F.count(F.lit(1)).alias("tx_count"), F.sum(F.col(amount)).alias("revenue"))
+def daily_rollup(joined: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """``tx_count`` and ``revenue`` per ``event_date``, ``segment`` and ``bucket``; NULLs group."""
+    return joined.groupBy(*extra_keys, *SALES_COLUMNS[:3]).agg(
+        F.count(F.lit(1)).alias("tx_count"), F.sum("amount").alias("revenue")
     )
 
 
+def join_columns(purchases: DataFrame, *others: str) -> DataFrame:
+    """What daily sales need of a purchase in the join, with its date in place of its time.
+
+    Most of a shuffled purchase is its time, which hardly compresses; few dates do well.
+    """
+    return purchases.select(*others, "customer_id", utc_date("event_ts").alias("event_date"), "amount")
+
+
 def _per_row(
     purchases: DataFrame,
     customers: DataFrame,
@@ -71,7 +71,7 @@ def _per_row(
     extra_keys,
     known_bound: int | None = None,
 ) -> DataFrame:
-    fact = with_bucket(purchases).select(*extra_keys, "customer_id", "event_ts", "amount", "bucket")
+    fact = join_columns(purchases, *extra_keys)
     dim = customers.select("customer_id", "segment")
     if strategy == "salted":
         joined = joins.join_salted(fact, dim, "customer_id", hot_keys=hot_keys, n=n_salts)
@@ -81,7 +81,7 @@ def _per_row(
         joined = joins.join_broadcast(fact, dim, "customer_id", max_bytes=max_bytes, known_bound=known_bound)
     else:
         joined = joins.join_left(fact, dim, "customer_id")
-    return daily_rollup(joined, extra_keys=tuple(extra_keys))
+    return daily_rollup(with_bucket(joined), tuple(extra_keys))
 
 
 def _preaggregated(purchases: DataFrame, customers: DataFrame, extra_keys) -> DataFrame:
@@ -132,11 +132,9 @@ def daily_sales(
     extra_keys = tuple(extra_keys)
     bound = None
     if strategy == "auto":
+        # A dimension above the bound gets the salted join there.
         bound = joins.broadcast_size_bound(customers.select("customer_id", "segment"))
-        if bound <= max_broadcast_bytes:
-            strategy = "broadcast"
-        else:
-            strategy, n_salts = "salted", "auto"
+        strategy = "broadcast"
     if strategy == "preaggregate":
         out = _preaggregated(purchases, customers, extra_keys)
     else:
@@ -154,7 +152,7 @@ def daily_sales_plain(purchases: DataFrame, customers: DataFrame, rule=None) ->
     from saltmarsh.functions.amounts import bucket_udf, default_bucket_rule
 
     fact = purchases.withColumn("bucket", bucket_udf("amount", rule or default_bucket_rule))
-    joined = joins.join_left(fact, customers.select("customer_id", "segment"), "customer_id")
+    joined = joins.join_left(join_columns(fact, "bucket"), customers.select("customer_id", "segment"), "customer_id")
     return daily_rollup(joined).select(*SALES_COLUMNS)
 
 

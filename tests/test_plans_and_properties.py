@@ -42,6 +42,13 @@ def test_a_large_dimension_is_hashed_and_the_fact_not_sorted(spark, sf_tiny, cap
         assert_same_bag(df, expected)
 
 
+def test_purchases_are_shuffled_with_their_date_only(spark, sf_tiny, capsys):
+    p, c = read_table(spark, sf_tiny, "purchases"), read_table(spark, sf_tiny, "customers")
+    for df in (sales.daily_sales(p, c, strategy="salted", hot_keys=[0]), sales.daily_sales_plain(p, c)):
+        plan = plan_of(df, capsys)
+        assert plan.index("AS event_date") > plan.index("Join")  # printed bottom-up
+
+
 def test_distinct_rows_are_dealt_before_they_are_grouped(spark, sf_tiny, capsys):
     p, c = read_table(spark, sf_tiny, "purchases"), read_table(spark, sf_tiny, "customers")
     plan = plan_of(cleaning.judged_purchases(p, c), capsys)
