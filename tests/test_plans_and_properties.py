@@ -42,6 +42,13 @@ def test_a_large_dimension_is_hashed_and_the_fact_not_sorted(spark, sf_tiny, cap
         assert_same_bag(df, expected)
 
 
+def test_the_naive_daily_job_does_not_sort_purchases(spark, sf_tiny, capsys, monkeypatch):
+    p, c = read_table(spark, sf_tiny, "purchases"), read_table(spark, sf_tiny, "customers")
+    monkeypatch.setattr(joins, "broadcast_size_bound", lambda df: joins.DEFAULT_MAX_BROADCAST_BYTES + 1)
+    plan = plan_of(sales.daily_sales_plain(p, c), capsys)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
 def test_purchases_are_shuffled_with_their_date_only(spark, sf_tiny, capsys):
     p, c = read_table(spark, sf_tiny, "purchases"), read_table(spark, sf_tiny, "customers")
     for df in (sales.daily_sales(p, c, strategy="salted", hot_keys=[0]), sales.daily_sales_plain(p, c)):
