@@ -2,11 +2,13 @@
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from saltmarsh.operators import joins, quality, sales
 from saltmarsh.plans import cleaning
+from saltmarsh.session import broadcast_limit
 from saltmarsh.sources import schemas
 from saltmarsh.sources.lake import read_table
 from tests.helpers import assert_same_bag
@@ -49,6 +51,35 @@ def test_the_naive_daily_job_does_not_sort_purchases(spark, sf_tiny, capsys, mon
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
 
 
+def test_a_dimension_above_the_sessions_broadcast_limit_is_hashed(spark, sf_tiny, capsys):
+    p, c = read_table(spark, sf_tiny, "purchases"), read_table(spark, sf_tiny, "customers")
+    expected = sales.daily_sales_plain(p, c)
+    assert "BroadcastHashJoin" in plan_of(expected, capsys)
+    rows = expected.collect()
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for limit in ("-1", "1k"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+            hashed = sales.daily_sales_plain(p, c)
+            plan = plan_of(hashed, capsys)
+            assert "ShuffledHashJoin" in plan and "Sort" not in plan
+            assert_same_bag(hashed, spark.createDataFrame(rows, expected.schema))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+
+
+@pytest.mark.parametrize(
+    "setting, limit", [("-1", -1), ("0", 0), ("10485760b", 10 << 20), ("256k", 256 << 10), ("10MB", 10 << 20), ("2g", 2 << 30)]
+)
+def test_broadcast_limit_reads_every_unit(spark, setting, limit):
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", setting)
+        assert broadcast_limit(spark) == limit
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+
+
 def test_purchases_are_shuffled_with_their_date_only(spark, sf_tiny, capsys):
     p, c = read_table(spark, sf_tiny, "purchases"), read_table(spark, sf_tiny, "customers")
     for df in (sales.daily_sales(p, c, strategy="salted", hot_keys=[0]), sales.daily_sales_plain(p, c)):
